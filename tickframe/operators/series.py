@@ -45,6 +45,27 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     return df.groupBy(*keys).agg(picked.alias("_row")).select(*keys, "_row.*")
 
 
+def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """The last row of every key by ``order`` (a ``max_by``), all columns kept."""
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    others = [c for c in df.columns if c not in keys]
+    picked = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*order_cols))
+    return df.groupBy(*keys).agg(picked.alias("_row")).select(*keys, "_row.*")
+
+
+def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
+                rank_col: str = "rank") -> DataFrame:
+    """The first ``n`` rows of every key in ``order``, numbered from 1.
+
+    A ``row_number`` filter: Spark plans it as a window group limit that keeps
+    at most ``n`` rows per key in every map task before the shuffle, so a
+    heavy key ships only ``n`` rows per task.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return (df.withColumn(rank_col, F.row_number().over(w))
+              .where(F.col(rank_col) <= n))
+
+
 def index_series(df: DataFrame, key: str | Sequence[str], time_col: str,
                  tiebreak: Sequence[str] = (), index_col: str = "i",
                  count_col: str | None = "n", keep: Column | None = None,
