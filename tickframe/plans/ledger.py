@@ -22,6 +22,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions.numbers import round_half_even
 from tickframe.operators.series import index_series, last_per_key, top_per_key
 from tickframe.plans.market import as_of_column, latest_prices
 from tickframe.sources.tables import read_table
@@ -146,10 +147,10 @@ def account_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (marks(positions, latest_prices(ticks))
             .withColumn("price", price).withColumn("value", value).withColumn("pnl", pnl)
             .withColumn("pnl_pct", F.col("pnl") / F.col("entry_cost") * 100)
-            .select("account_id", "symbol", F.bround("quantity", 6).alias("quantity"),
-                    F.bround("entry_price", 2).alias("entry_price"),
-                    F.bround("price", 2).alias("price"), F.bround("value", 2).alias("value"),
-                    F.bround("pnl", 2).alias("pnl"), F.bround("pnl_pct", 2).alias("pnl_pct")))
+            .select("account_id", "symbol", round_half_even("quantity", 6).alias("quantity"),
+                    round_half_even("entry_price", 2).alias("entry_price"),
+                    round_half_even("price", 2).alias("price"), round_half_even("value", 2).alias("value"),
+                    round_half_even("pnl", 2).alias("pnl"), round_half_even("pnl_pct", 2).alias("pnl_pct")))
 
 
 def account_ids(portfolio: DataFrame, positions: DataFrame) -> DataFrame:
@@ -569,10 +570,12 @@ WITH {_LATEST_PRICE_SQL},
 v AS (SELECT account_id, p.symbol, quantity, entry_price, entry_cost,
              coalesce(lp.price, entry_price) AS price
       FROM paper_positions p LEFT JOIN lp USING (symbol))
-SELECT account_id, symbol, round_even(quantity, 6) AS quantity,
-       round_even(entry_price, 2) AS entry_price, round_even(price, 2) AS price,
-       round_even(quantity * price, 2) AS value, round_even(quantity * price - entry_cost, 2) AS pnl,
-       round_even((quantity * price - entry_cost) / entry_cost * 100, 2) AS pnl_pct
+SELECT account_id, symbol, CAST(printf('%.6f', quantity) AS DOUBLE) AS quantity,
+       CAST(printf('%.2f', entry_price) AS DOUBLE) AS entry_price,
+       CAST(printf('%.2f', price) AS DOUBLE) AS price,
+       CAST(printf('%.2f', quantity * price) AS DOUBLE) AS value,
+       CAST(printf('%.2f', quantity * price - entry_cost) AS DOUBLE) AS pnl,
+       CAST(printf('%.2f', (quantity * price - entry_cost) / entry_cost * 100) AS DOUBLE) AS pnl_pct
 FROM v"""
 
 PORTFOLIO_VALUATION_SQL = f"""
