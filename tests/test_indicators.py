@@ -20,3 +20,13 @@ KEY = ["symbol", "fetched_at"]
 def test_indicator_matches_sql(spark, request, scale, job, sql):
     tables_dir = request.getfixturevalue(scale)
     check_against_sql(job(spark, tables_dir), sql, tables_dir, KEY, rtol=1e-8, atol=1e-9)
+
+
+@pytest.mark.parametrize("job, sql, keys", [
+    (fp.feature_matrix, fp.FEATURE_MATRIX_SQL, KEY),
+    (fp.history_gate, fp.HISTORY_GATE_SQL, ["symbol"]),
+])
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_feature_tables_match_sql(spark, request, scale, job, sql, keys):
+    tables_dir = request.getfixturevalue(scale)
+    check_against_sql(job(spark, tables_dir), sql, tables_dir, keys, rtol=1e-8, atol=1e-9)

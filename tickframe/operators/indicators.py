@@ -49,6 +49,20 @@ def _frame_std(x: Column, w: Window, n: int) -> Column:
     return F.when(F.count(x).over(frame) == n, F.stddev_samp(x).over(frame))
 
 
+def add_labels(series: DataFrame, key: str = "symbol", index_col: str = "i",
+               price_col: str = "current_price", horizon: int = DEFAULT_HORIZON,
+               block_rows: int = 4096) -> DataFrame:
+    """Add ``target`` (price ``horizon`` rows later is higher) and ``label_known`` only."""
+    blocks = halo_blocks(series, index_col, block_rows, before=0, after=horizon)
+    w = Window.partitionBy(key, "_blk").orderBy(index_col)
+    ahead = F.lead(F.col(price_col), horizon).over(w)
+    return (blocks.withColumn("_ahead", ahead).where("_own")
+                  .withColumn("target", F.when(F.col("_ahead") > F.col(price_col), 1)
+                                         .otherwise(0).cast("int"))
+                  .withColumn("label_known", F.col("_ahead").isNotNull())
+                  .drop("_ahead", "_blk", "_own"))
+
+
 def add_indicators(series: DataFrame, key: str = "symbol", index_col: str = "i",
                    price_col: str = "current_price", volume_col: str = "total_volume",
                    high_col: str = "high_24h", low_col: str = "low_24h",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators.indicators import (DEFAULT_HORIZON, MIN_SERIES_ROWS, add_indicators,
-                                            price_series)
+                                            add_labels, price_series)
 from tickframe.schemas import FEATURE_COLUMNS
 from tickframe.sources.tables import read_table
 from tickframe.functions.dates import utc_date
@@ -92,7 +92,7 @@ def momentum_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
 def direction_labels(spark: SparkSession, tables_dir: str,
                      horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Whether the price ``horizon`` rows later is strictly higher."""
-    return indicator_table(spark, tables_dir, horizon).select(
+    return add_labels(load_series(spark, tables_dir), horizon=horizon).select(
         "symbol", "fetched_at", "current_price", "target", "label_known")
 
 
@@ -212,3 +212,38 @@ SELECT symbol, fetched_at, p AS current_price,
        CAST(CASE WHEN lead(p, 5) OVER w > p THEN 1 ELSE 0 END AS INTEGER) AS target,
        lead(p, 5) OVER w IS NOT NULL AS label_known
 FROM series WINDOW w AS (PARTITION BY symbol ORDER BY r)"""
+
+FEATURE_MATRIX_SQL = f"""
+WITH ma AS ({MOVING_AVERAGES_SQL}), em AS ({EMA_MACD_SQL}), rs AS ({RSI_SQL}),
+bb AS ({BOLLINGER_SQL}), mv AS ({MOMENTUM_VOLATILITY_SQL}), dl AS ({DIRECTION_LABELS_SQL}),
+s AS (
+  SELECT symbol, fetched_at, seq, current_price, high_24h, low_24h, total_volume,
+         count(*) OVER (PARTITION BY symbol) AS n
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol, fetched_at ORDER BY seq) AS dup
+        FROM market_ticks) t
+  WHERE dup = 1 AND current_price IS NOT NULL)
+SELECT s.symbol, s.fetched_at, s.seq, s.current_price, s.high_24h, s.low_24h, s.total_volume,
+       ma_7, ma_14, ma_30, price_to_ma7, price_to_ma14, price_to_ma30,
+       ema_12, ema_26, ema_cross, macd, macd_signal, macd_hist, rsi_14, rsi_7,
+       bb_upper, bb_lower, bb_width, bb_position, volume_ratio, roc_1, roc_5, roc_14,
+       volatility_7, volatility_14, hl_range, target, label_known
+FROM s JOIN ma USING (symbol, fetched_at) JOIN em USING (symbol, fetched_at)
+       JOIN rs USING (symbol, fetched_at) JOIN bb USING (symbol, fetched_at)
+       JOIN mv USING (symbol, fetched_at) JOIN dl USING (symbol, fetched_at)
+WHERE n >= 50 AND ma_7 IS NOT NULL AND ma_14 IS NOT NULL AND ma_30 IS NOT NULL
+  AND price_to_ma7 IS NOT NULL AND price_to_ma14 IS NOT NULL AND price_to_ma30 IS NOT NULL
+  AND ema_12 IS NOT NULL AND ema_26 IS NOT NULL AND macd_signal IS NOT NULL
+  AND rsi_14 IS NOT NULL AND rsi_7 IS NOT NULL AND bb_upper IS NOT NULL AND bb_lower IS NOT NULL
+  AND bb_width IS NOT NULL AND bb_position IS NOT NULL AND volume_ratio IS NOT NULL
+  AND roc_1 IS NOT NULL AND roc_5 IS NOT NULL AND roc_14 IS NOT NULL
+  AND volatility_7 IS NOT NULL AND volatility_14 IS NOT NULL AND hl_range IS NOT NULL"""
+
+HISTORY_GATE_SQL = f"""
+WITH fm AS ({FEATURE_MATRIX_SQL}),
+s AS (SELECT symbol, count(*) FILTER (WHERE current_price IS NOT NULL) AS n_rows
+      FROM (SELECT *, row_number() OVER (PARTITION BY symbol, fetched_at ORDER BY seq) AS dup
+            FROM market_ticks) WHERE dup = 1 GROUP BY symbol),
+f AS (SELECT symbol, count(*) AS n_feature_rows FROM fm GROUP BY symbol)
+SELECT s.symbol, s.n_rows, coalesce(f.n_feature_rows, 0) AS n_feature_rows,
+       s.n_rows >= 50 AS eligible_features, coalesce(f.n_feature_rows, 0) >= 100 AS eligible_evaluation
+FROM s LEFT JOIN f USING (symbol)"""
