@@ -136,3 +136,25 @@ def halo_blocks(df: DataFrame, index_col: str, block_rows: int, before: int, aft
               .withColumn(block_col, F.col("_t.b"))
               .withColumn(own_col, F.col("_t.own"))
               .drop("_t"))
+
+
+def running_sum(df: DataFrame, key: str | Sequence[str], index_col: str, value: Column,
+                out_col: str, inclusive: bool = True, block_rows: int = 4096) -> DataFrame:
+    """Add the running sum of ``value`` per key in ``index_col`` order.
+
+    Rows are windowed per (key, block of ``block_rows`` index values); each
+    block adds the total of the blocks before it, taken from a small table
+    of block totals. ``inclusive=False`` leaves the row's own value out.
+    """
+    keys = _cols(key)
+    blk = F.floor(F.col(index_col) / block_rows).cast("long")
+    df = df.withColumn("_rb", blk).withColumn("_rv", F.coalesce(value, F.lit(0)))
+    end = 0 if inclusive else -1
+    w = Window.partitionBy(*keys, "_rb").orderBy(index_col).rowsBetween(Window.unboundedPreceding, end)
+    df = df.withColumn("_rin", F.coalesce(F.sum("_rv").over(w), F.lit(0)))
+    totals = df.groupBy(*keys, "_rb").agg(F.sum("_rv").alias("_rt"))
+    before = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_ro", F.coalesce(F.sum("_rt").over(before), F.lit(0)))
+    return (df.join(offsets.select(*keys, "_rb", "_ro"), [*keys, "_rb"])
+              .withColumn(out_col, F.col("_ro") + F.col("_rin"))
+              .drop("_rb", "_rv", "_rin", "_ro"))
