@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.series import halo_blocks, index_series
+from tickframe.session import materialize
 from tickframe.operators.smoothing import DEFAULT_BLOCK_ROWS, Smoothing, smooth, span_alpha
 
 # The longest look-back of any frame: a 30-row mean needs 29 earlier rows.
@@ -139,7 +140,8 @@ def add_indicators(series: DataFrame, key: str = "symbol", index_col: str = "i",
     ]
     df = smooth(df, [key], index_col, first_pass, block_col="_blk", own_col="_own",
                 block_rows=block_rows)
-    df = df.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
+    # The second pass reads the first twice (rows and block ends): compute it once.
+    df = materialize(df.withColumn("macd", F.col("ema_12") - F.col("ema_26")))
     df = smooth(df, [key], index_col, [Smoothing("macd_signal", span_alpha(9), "macd")],
                 block_col="_blk", own_col=None, block_rows=block_rows)
 

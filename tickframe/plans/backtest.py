@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tickframe.operators.series import index_series, running_sum
 from tickframe.plans.evaluation import BUY_THRESHOLD, EVALUATION_SLICE_SQL, slice_rows
 from tickframe.plans.features import FEATURE_MATRIX_SQL, feature_matrix
+from tickframe.session import materialize
 from tickframe.sources.tables import read_table
 
 STOP_LOSS = -0.05
@@ -74,8 +75,8 @@ def sessions(slice_df: DataFrame) -> DataFrame:
 def trips_from_slice(slice_df: DataFrame) -> DataFrame:
     """Round trips of every symbol, numbered from 1 in entry order."""
     rows = sessions(slice_df.select("symbol", "i", "fetched_at", "current_price", "prob_up"))
-    trips = rows.groupBy("symbol", "session").applyInPandas(walk_session, TRIP_SCHEMA)
-    numbered = index_series(trips, "symbol", "entered_at", count_col=None)
+    trips = materialize(rows.groupBy("symbol", "session").applyInPandas(walk_session, TRIP_SCHEMA))
+    numbered = materialize(index_series(trips, "symbol", "entered_at", count_col=None))
     pnl = (F.lit(1 - FEE_RATE) * F.col("exit_price") / F.col("entry_price") - 1) * 100
     return numbered.select("symbol", (F.col("i") + 1).cast("int").alias("trip_no"),
                            "entered_at", "entry_price", "exited_at", "exit_price",

@@ -17,6 +17,7 @@ from tickframe.operators.metrics import auc_by_group, classification_counts, rep
 from tickframe.operators.series import index_series
 from tickframe.plans.features import FEATURE_MATRIX_SQL, feature_matrix, load_series
 from tickframe.schemas import FEATURE_COLUMNS
+from tickframe.session import materialize
 from tickframe.sources.tables import read_table
 
 TRAIN_SHARE = 0.8
@@ -27,9 +28,9 @@ BUY_THRESHOLD = 0.6
 
 
 def numbered(rows: DataFrame, key: str = "symbol", time_col: str = "fetched_at") -> DataFrame:
-    """Rows numbered ``i`` = 0..n-1 per key in time order, with ``n``."""
-    return index_series(rows, key, time_col, count_col="n").withColumns(
-        {"i": F.col("i").cast("int"), "n": F.col("n").cast("int")})
+    """Rows numbered ``i`` = 0..n-1 per key in time order, with ``n`` (computed once)."""
+    return materialize(index_series(rows, key, time_col, count_col="n").withColumns(
+        {"i": F.col("i").cast("int"), "n": F.col("n").cast("int")}))
 
 
 def split_rows(features: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:

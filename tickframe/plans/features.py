@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickframe.operators.indicators import (DEFAULT_HORIZON, MIN_SERIES_ROWS, add_indicators,
                                             add_labels, price_series)
 from tickframe.schemas import FEATURE_COLUMNS
+from tickframe.session import materialize
 from tickframe.sources.tables import read_table
 from tickframe.functions.dates import utc_date
 
@@ -23,13 +24,13 @@ TICK_COLUMNS = ["seq", "symbol", "fetched_at", "current_price", "total_volume",
 def load_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deduplicated, priced tick series of every symbol, with ``i`` and ``n``."""
     ticks = read_table(spark, tables_dir, "market_ticks", TICK_COLUMNS)
-    return price_series(ticks)
+    return materialize(price_series(ticks))
 
 
 def indicator_table(spark: SparkSession, tables_dir: str,
                     horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Every series row with all indicators (warm-up rows included)."""
-    return add_indicators(load_series(spark, tables_dir), horizon=horizon)
+    return materialize(add_indicators(load_series(spark, tables_dir), horizon=horizon))
 
 
 def feature_rows(indicators: DataFrame, min_rows: int = MIN_SERIES_ROWS) -> DataFrame:
