@@ -49,6 +49,14 @@ def feature_matrix(spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_
     return rows.select(*FEATURE_MATRIX_COLUMNS)
 
 
+def features_from_ticks(ticks: DataFrame, horizon: int = DEFAULT_HORIZON,
+                        min_rows: int = MIN_SERIES_ROWS) -> DataFrame:
+    """The feature matrix of any tick frame with the stored tick columns."""
+    series = materialize(price_series(ticks.select(*TICK_COLUMNS)))
+    indicators = materialize(add_indicators(series, horizon=horizon))
+    return feature_rows(indicators, min_rows).select(*FEATURE_MATRIX_COLUMNS)
+
+
 def write_feature_table(features: DataFrame, path: str) -> None:
     """Store a feature matrix partitioned by UTC tick date, sorted by symbol and time."""
     (features.withColumn("tick_date", utc_date("fetched_at"))

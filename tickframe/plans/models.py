@@ -310,10 +310,9 @@ def feature_importance(spark: SparkSession, tables_dir: str, root: str | None =
     return spark.createDataFrame(rows, "symbol STRING, rank INT, feature STRING, importance DOUBLE")
 
 
-def score_rows(spark: SparkSession, features: DataFrame, root: str,
-               keep: list[str]) -> DataFrame:
-    """Feature rows of symbols with a stored model, scored by it (models loaded once)."""
-    models, stats = load_models(spark, root)
+def score_loaded(models: list[SymbolModel], stats: DataFrame | None, features: DataFrame,
+                 keep: list[str]) -> DataFrame:
+    """Feature rows scored by already loaded models and their scaling statistics."""
     if not models:
         return features.select(*keep).limit(0).withColumn("prob_up", F.lit(None).cast("double"))
     stats = stats.select("symbol", "feature", "ordinal", "mean", "scale")
@@ -321,6 +320,13 @@ def score_rows(spark: SparkSession, features: DataFrame, root: str,
     return score_with(models, rows, keep)
 
 
+def score_rows(spark: SparkSession, features: DataFrame, root: str,
+               keep: list[str]) -> DataFrame:
+    """Feature rows of symbols with a stored model, scored by it (models loaded once)."""
+    models, stats = load_models(spark, root)
+    return score_loaded(models, stats, features, keep)
+
+
 def score_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Up-probability of every feature row from its symbol's stored model."""
     features = feature_matrix(spark, tables_dir)
