@@ -22,20 +22,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.series import halo_blocks, index_series
+from tickframe.session import materialize
 
 LOOKBACK = 100
 RETURNS = 24
 BLOCK_ROWS = 1024
 
 
-def _sample_std(values: Column) -> Column:
-    """Sample standard deviation of a double array; null with fewer than two values."""
+def _sample_std(values: str) -> Column:
+    """Sample standard deviation of an array column; null with fewer than two values.
+
+    ``values`` and ``_mean`` are columns, so the lambda reads the mean once
+    per array instead of recomputing it per element.
+    """
     n = F.size(values)
-    mean = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / n
-    ss = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    ss = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - F.col("_mean")) * (x - F.col("_mean")))
     return F.when(n >= 2, F.sqrt(ss / (n - 1)))
 
 
+def with_volatility(df: DataFrame, lists: str, end_index: Column, vol_col: str,
+                    count_col: str | None = None) -> DataFrame:
+    """Add the volatility of the window of ``LOOKBACK`` rows ending at ``end_index``.
+
+    Each intermediate array is its own column, computed once per row.
+    """
+    start = F.greatest(end_index - (LOOKBACK - 1), F.lit(0))
+    usable = F.transform(
+        F.filter(F.col(lists), lambda e: e["r"].isNotNull() & (e["k"] >= start)),
+        lambda e: e["r"])
+    df = df.withColumn("_usable", usable)
+    last = F.slice("_usable", F.greatest(F.size("_usable") - (RETURNS - 1), F.lit(1)), RETURNS)
+    df = df.withColumn("_last", last)
+    df = df.withColumn("_mean", F.try_divide(F.aggregate("_last", F.lit(0.0), lambda acc, x: acc + x),
+                                             F.size("_last")))
+    df = df.withColumn(vol_col, _sample_std("_last"))
+    if count_col:
+        df = df.withColumn(count_col, F.size("_last").cast("int"))
+    return df.drop("_usable", "_last", "_mean")
+
+
 def window_lists(series: DataFrame, key: str = "symbol", index_col: str = "i",
                  price_col: str = "current_price") -> DataFrame:
     """Add ``_vol_list``: the returns material of the ``LOOKBACK`` rows ending at each row.
@@ -65,29 +90,20 @@ def window_lists(series: DataFrame, key: str = "symbol", index_col: str = "i",
     return listed.where("_own").drop("_blk", "_own", "_ff", "_known", "_r", "_rk")
 
 
-def index_from_list(lists: Column, end_index: Column) -> tuple[Column, Column]:
-    """(volatility, number of returns) for the window of ``LOOKBACK`` rows ending at ``end_index``."""
-    start = F.greatest(end_index - (LOOKBACK - 1), F.lit(0))
-    usable = F.transform(
-        F.filter(lists, lambda e: e["r"].isNotNull() & (e["k"] >= start)),
-        lambda e: e["r"])
-    last = F.slice(usable, F.greatest(F.size(usable) - (RETURNS - 1), F.lit(1)), RETURNS)
-    return _sample_std(last), F.size(last)
-
-
 def indexed_snapshots(snapshots: DataFrame, key: str = "symbol") -> DataFrame:
     """Snapshots numbered 0..n-1 per symbol by (fetched_at, seq), with ``n`` and window lists."""
     numbered = index_series(snapshots, key, "fetched_at", tiebreak=["seq"], count_col="n",
                             bucket_seconds=3600)
-    return window_lists(numbered, key)
+    # Read by several branches (rows, window ends, as-of lookups): computed once.
+    return materialize(window_lists(numbered, key))
 
 
 def current_volatility(snapshots: DataFrame, key: str = "symbol") -> DataFrame:
     """``symbol, volatility, n_returns`` from each symbol's newest ``LOOKBACK`` rows."""
     lists = indexed_snapshots(snapshots.select(key, "seq", "fetched_at", "current_price"), key)
     last = lists.where(F.col("i") == F.col("n") - 1)
-    vol, count = index_from_list(F.col("_vol_list"), F.col("i"))
-    return last.select(key, vol.alias("volatility"), count.cast("int").alias("n_returns"))
+    return with_volatility(last, "_vol_list", F.col("i"), "volatility", "n_returns").select(
+        key, "volatility", "n_returns")
 
 
 def preceding_volatility(snapshots: DataFrame, key: str = "symbol") -> DataFrame:
@@ -99,11 +115,10 @@ def preceding_volatility(snapshots: DataFrame, key: str = "symbol") -> DataFrame
     lists = indexed_snapshots(snapshots, key)
     first_at = F.min("i").over(Window.partitionBy(key, "fetched_at"))
     with_first = lists.withColumn("_g", first_at)
-    ends = lists.select(key, (F.col("i") + 1).alias("_g"), "_vol_list")
-    vol, _ = index_from_list(F.col("_e._vol_list"), F.col("_g") - 1)
-    joined = with_first.drop("_vol_list").join(
-        ends.select(key, "_g", F.struct("_vol_list").alias("_e")), [key, "_g"], "left")
-    return joined.withColumn("volatility_index", vol).drop("_g", "_e", "i", "n")
+    ends = lists.select(key, (F.col("i") + 1).alias("_g"), F.col("_vol_list").alias("_e"))
+    joined = with_first.drop("_vol_list").join(ends, [key, "_g"], "left")
+    return with_volatility(joined, "_e", F.col("_g") - 1, "volatility_index").drop(
+        "_g", "_e", "i", "n")
 
 
 def volatility_before(targets: DataFrame, history: DataFrame, key: str = "symbol") -> DataFrame:
@@ -138,8 +153,7 @@ def volatility_before(targets: DataFrame, history: DataFrame, key: str = "symbol
     resolved = (day_last.withColumn("_d", F.to_date("fetched_at"))
                         .join(before_day, [key, "_d"], "left")
                         .select(key, "fetched_at", F.coalesce("_e", "_pm").alias("_e")))
-    vol, _ = index_from_list(F.col("_vol_list"), F.col("_e"))
-    with_vol = (resolved.join(lists.select(key, F.col("i").alias("_e"), "_vol_list"),
-                              [key, "_e"], "left")
-                        .select(key, "fetched_at", vol.alias("volatility_index")))
+    with_vol = with_volatility(
+        resolved.join(lists.select(key, F.col("i").alias("_e"), "_vol_list"), [key, "_e"], "left"),
+        "_vol_list", F.col("_e"), "volatility_index").select(key, "fetched_at", "volatility_index")
     return targets.join(with_vol, [key, "fetched_at"], "left")

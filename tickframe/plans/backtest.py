@@ -34,10 +34,14 @@ STARTING_CASH = 10_000.0
 
 TRIP_SCHEMA = ("symbol STRING, session LONG, entered_at TIMESTAMP, entry_price DOUBLE, "
                "exited_at TIMESTAMP, exit_price DOUBLE, note STRING")
+# Consecutive whole sessions walked by one task. The walk is exact across
+# session boundaries (the state is flat after every sell row), so packing
+# only amortises the per-group cost of the pandas step.
+SESSIONS_PER_GROUP = 64
 
 
 def walk_session(rows: pd.DataFrame) -> pd.DataFrame:
-    """Trips of one session (rows of one symbol between sell signals), in time order."""
+    """Trips of consecutive whole sessions of one symbol, walked in time order."""
     rows = rows.sort_values("i", kind="stable")
     prices = rows["current_price"].to_numpy(dtype=float)
     probs = rows["prob_up"].to_numpy(dtype=float)
@@ -75,7 +79,9 @@ def sessions(slice_df: DataFrame) -> DataFrame:
 def trips_from_slice(slice_df: DataFrame) -> DataFrame:
     """Round trips of every symbol, numbered from 1 in entry order."""
     rows = sessions(slice_df.select("symbol", "i", "fetched_at", "current_price", "prob_up"))
-    trips = materialize(rows.groupBy("symbol", "session").applyInPandas(walk_session, TRIP_SCHEMA))
+    packed = rows.withColumn("session", F.floor(F.col("session") / SESSIONS_PER_GROUP))
+    trips = materialize(packed.groupBy("symbol", "session").applyInPandas(walk_session,
+                                                                          TRIP_SCHEMA))
     numbered = materialize(index_series(trips, "symbol", "entered_at", count_col=None))
     pnl = (F.lit(1 - FEE_RATE) * F.col("exit_price") / F.col("entry_price") - 1) * 100
     return numbered.select("symbol", (F.col("i") + 1).cast("int").alias("trip_no"),
