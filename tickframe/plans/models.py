@@ -44,6 +44,16 @@ log = logging.getLogger(__name__)
 
 TOP_FEATURES = 10
 DEFAULT_HORIZON = 5
+# Training rows per partition of one fit. A fit runs several small jobs per
+# tree; a small symbol in one partition keeps each job to one task, so
+# concurrent fits share the cores instead of queueing many tiny tasks.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def fit_partitions(rows: DataFrame, key: str) -> dict[str, int]:
+    """Partitions to use for each key's fit, from its row count (one row per key fetched)."""
+    counts = rows.groupBy(key).count().collect()
+    return {r[key]: max(1, -(-r["count"] // ROWS_PER_FIT_PARTITION)) for r in counts}
 
 
 @dataclass(frozen=True)
@@ -108,7 +118,7 @@ class SymbolModel:
     best_iteration: int
 
 
-def fit_symbol(rows: DataFrame, symbol: str, params: Boosting) -> SymbolModel:
+def fit_symbol(rows: DataFrame, symbol: str, params: Boosting, partitions: int = 1) -> SymbolModel:
     """Fit a symbol's model, its tree count early-stopped on the last fold's validation rows.
 
     The early-stopped model is trained on the rows before that fold; with
@@ -116,7 +126,7 @@ def fit_symbol(rows: DataFrame, symbol: str, params: Boosting) -> SymbolModel:
     number of trees. A symbol too short for folds uses ``max_trees``.
     """
     train = (rows.where((F.col("symbol") == symbol) & (F.col("split") == "train"))
-                 .select("features", "label", "weight", "is_validation"))
+                 .select("features", "label", "weight", "is_validation").coalesce(partitions))
     has_validation = train.where("is_validation").limit(1).count() > 0
     if not has_validation:
         model = params.classifier(params.max_trees, validation=False).fit(train)
@@ -129,10 +139,9 @@ def fit_symbol(rows: DataFrame, symbol: str, params: Boosting) -> SymbolModel:
 
 
 def fit_all(rows: DataFrame, params: Boosting) -> list[SymbolModel]:
-    symbols = [r.symbol for r in rows.where(F.col("split") == "train")
-                                     .select("symbol").distinct().orderBy("symbol").collect()]
+    sizes = fit_partitions(rows.where(F.col("split") == "train"), "symbol")
     with ThreadPoolExecutor(max_workers=params.parallel_fits) as pool:
-        return list(pool.map(lambda s: fit_symbol(rows, s, params), symbols))
+        return list(pool.map(lambda s: fit_symbol(rows, s, params, sizes[s]), sorted(sizes)))
 
 
 def score_with(models: list[SymbolModel], rows: DataFrame, keep: list[str]) -> DataFrame | None:
@@ -275,14 +284,15 @@ def cross_validate_models(spark: SparkSession, tables_dir: str,
             .withColumn("weight", F.when(F.col("target") == 1, F.col("pos_weight"))
                                    .otherwise(F.lit(1.0))))
     rows = assemble(rows).persist()
-    groups = [r._g for r in rows.select("_g").distinct().orderBy("_g").collect()]
+    sizes = fit_partitions(rows.where(F.col("role") == "train"), "_g")
 
     def fit(g: str):
-        part = rows.where((F.col("_g") == g) & (F.col("role") == "train"))
+        part = (rows.where((F.col("_g") == g) & (F.col("role") == "train"))
+                    .select("features", "label", "weight").coalesce(sizes[g]))
         return g, params.classifier(params.cv_trees, validation=False).fit(part)
 
     with ThreadPoolExecutor(max_workers=params.parallel_fits) as pool:
-        fitted = list(pool.map(fit, groups))
+        fitted = list(pool.map(fit, sorted(sizes)))
     parts = [prob_up(model.transform(rows.where((F.col("_g") == g) & (F.col("role") == "validate"))))
              .select("symbol", "fold", "target", "prob_up") for g, model in fitted]
     scored = parts[0]
