@@ -52,8 +52,11 @@ def test_appended_cycle_reconciles_cash(spark, sf001):
     for name in ("paper_trades", "paper_portfolio", "paper_equity", "paper_positions"):
         assert os.path.isdir(os.path.join(out, f"{name}.parquet"))
     stored = read_table(spark, out, "paper_trades")
-    assert stored.count() == read_table(spark, sf001, "paper_trades").count() + \
-        appended["paper_trades"].count()
+    old = read_table(spark, sf001, "paper_trades")
+    new = stored.where(F.col("seq") > old.agg(F.max("seq")).first()[0])
+    assert stored.count() == old.count() + new.count()
+    assert new.select("seq").distinct().count() == new.count()
+    assert new.where(F.col("executed_at").isNull()).count() == 0
 
 
 def test_reset_clears_only_chosen_accounts(spark, sf001):

@@ -405,14 +405,16 @@ def _next_seq(table: DataFrame) -> int:
     return (table.agg(F.max("seq").alias("m")).first()["m"] or 0) + 1
 
 
-def _numbered(rows: DataFrame, first_seq: int, order: Sequence[str]) -> DataFrame:
-    """Give new ledger rows increasing ``seq`` values from ``first_seq`` on.
+def _numbered(rows: DataFrame, first_seq: int, order: Sequence[str],
+              col: str = "seq") -> DataFrame:
+    """Give new ledger rows unique ``seq`` values from ``first_seq`` on, increasing in ``order``.
 
-    The rows of one cycle are few (bounded by accounts × 6 fills), and the
-    numbering follows a global sort on the given columns.
+    A range-partitioned sort followed by ``monotonically_increasing_id``: the
+    values increase with the order but are not contiguous, and no single
+    task numbers all rows.
     """
-    w = Window.orderBy(*order)
-    return rows.withColumn("seq", (F.row_number().over(w) - 1 + first_seq).cast("long"))
+    return rows.orderBy(*order).withColumn(
+        col, (F.monotonically_increasing_id() + first_seq).cast("long"))
 
 
 def append_cycle(spark: SparkSession, tables_dir: str, cycle: Cycle, out_dir: str,
@@ -447,13 +449,11 @@ def append_cycle(spark: SparkSession, tables_dir: str, cycle: Cycle, out_dir: st
     ids = old.select("account_id", "symbol", "position_id")
     first_id = (old.agg(F.max("position_id").alias("m")).first()["m"] or 0) + 1
     with_ids = positions.join(ids, ["account_id", "symbol"], "left")
-    fresh = Window.orderBy("account_id", "symbol")
-    with_ids = with_ids.withColumn(
-        "position_id", F.coalesce("position_id",
-                                  (F.sum(F.col("position_id").isNull().cast("long")).over(fresh)
-                                   - 1 + first_id).cast("long")))
-    with_ids.select(*old.columns).write.mode("overwrite").parquet(
-        f"{out_dir}/paper_positions.parquet")
+    kept = with_ids.where(F.col("position_id").isNotNull())
+    opened = _numbered(with_ids.where(F.col("position_id").isNull()).drop("position_id"),
+                       first_id, ["account_id", "symbol"], "position_id")
+    kept.select(*old.columns).unionByName(opened.select(*old.columns)).write.mode(
+        "overwrite").parquet(f"{out_dir}/paper_positions.parquet")
     return appended
 
 
@@ -463,9 +463,9 @@ def paper_trading_cycle(spark: SparkSession, tables_dir: str, as_of: str | None
     from tickframe.session import fresh_dir
     out_dir = out_dir or fresh_dir(spark, "ledger")
     cycle = Cycle(spark, tables_dir, as_of)
-    appended = append_cycle(spark, tables_dir, cycle, out_dir)
-    return read_table(spark, out_dir, "paper_trades").join(
-        appended["paper_trades"].select("seq"), "seq", "left_semi")
+    first = _next_seq(read_table(spark, tables_dir, "paper_trades"))
+    append_cycle(spark, tables_dir, cycle, out_dir)
+    return read_table(spark, out_dir, "paper_trades").where(F.col("seq") >= first)
 
 
 def ledger_append(spark: SparkSession, tables_dir: str, as_of: str | None = None,
@@ -474,9 +474,9 @@ def ledger_append(spark: SparkSession, tables_dir: str, as_of: str | None = None
     from tickframe.session import fresh_dir
     out_dir = out_dir or fresh_dir(spark, "ledger")
     cycle = Cycle(spark, tables_dir, as_of)
-    appended = append_cycle(spark, tables_dir, cycle, out_dir)
-    return read_table(spark, out_dir, "paper_portfolio").join(
-        appended["paper_portfolio"].select("seq"), "seq", "left_semi")
+    first = _next_seq(cycle.portfolio)
+    append_cycle(spark, tables_dir, cycle, out_dir)
+    return read_table(spark, out_dir, "paper_portfolio").where(F.col("seq") >= first)
 
 
 def ledger_reset(spark: SparkSession, tables_dir: str, accounts: Sequence[int] | None = None,
