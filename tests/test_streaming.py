@@ -13,13 +13,18 @@ from tickframe.sources.tables import read_table
 from tickframe.streaming import ticks as st
 
 
-def landed_in_parts(spark, tables_dir, name, order, parts):
-    """Copy a table into ``parts`` files cut by ``order``, as a landing folder would hold it."""
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def landed_in_parts(spark, tables_dir, name, order, parts, first=None, folder=None):
+    """Copy a table into ``parts`` files cut by ``order``, as a landing folder would hold it.
+
+    ``first`` limits the copy to the first files, so a test can land the rest later.
+    """
+    folder = folder or tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = pq.read_table(os.path.join(tables_dir, f"{name}.parquet")).sort_by(order)
     size = -(-table.num_rows // parts)
-    for k in range(parts):
-        pq.write_table(table.slice(k * size, size), os.path.join(folder, f"part-{k:03d}.parquet"))
+    for k in range(parts if first is None else first):
+        path = os.path.join(folder, f"part-{k:03d}.parquet")
+        if not os.path.exists(path):
+            pq.write_table(table.slice(k * size, size), path)
     return folder
 
 
@@ -33,15 +38,11 @@ def small(odd):
 
 
 def test_dedup_stream_equals_batch_across_restart(spark, small, tmp_path):
-    folder = landed_in_parts(spark, small, "market_ticks", "seq", 3)
     out = str(tmp_path / "dedup")
-    # First run sees the first part only; the restart picks up the rest.
-    hidden = os.path.join(folder, "part-001.parquet"), os.path.join(folder, "part-002.parquet")
-    for h in hidden:
-        os.rename(h, h + ".later")
+    # The first run sees the first part only; the restart picks up the parts landed since.
+    folder = landed_in_parts(spark, small, "market_ticks", "seq", 3, first=1)
     st.start_tick_dedup(staged(spark, folder, "market_ticks"), out)
-    for h in hidden:
-        os.rename(h + ".later", h)
+    landed_in_parts(spark, small, "market_ticks", "seq", 3, folder=folder)
     store = st.start_tick_dedup(staged(spark, folder, "market_ticks"), out)
     got = spark.read.parquet(store).drop("tick_date").toPandas()
     want = market.tick_store_dedup(spark, small).toPandas()
