@@ -5,9 +5,10 @@ symbol's features are standardized with statistics of its own training rows
 and positives are weighted by its class balance. A symbol's model is an
 MLlib ``GBTClassifier``:
 
-* the tree count is chosen by early stopping on the last expanding fold's
-  validation rows (MLlib's validation indicator), then the model is refitted
-  on all training rows with that many trees;
+* the tree count is chosen on the last expanding fold's validation rows: a
+  probe's log loss after every tree (``evaluateEachIteration``), stopping
+  after 30 rounds without improvement; the model is then refitted on all
+  training rows with that many trees;
 * the hold-out AUC is the exact AUC on the symbol's test rows.
 
 Each fit is a distributed job; the driver only loops over symbols (a few
@@ -58,26 +59,25 @@ def fit_partitions(rows: DataFrame, key: str) -> dict[str, int]:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Boosted-tree settings. ``max_trees`` caps the early-stopped tree count."""
+    """Boosted-tree settings. ``max_trees`` caps the tree count chosen on validation rows;
+    ``patience`` is the number of rounds without improvement that ends the search."""
     max_trees: int = 20
     max_depth: int = 4
     learning_rate: float = 0.05
     subsample: float = 0.8
     feature_fraction: float = 0.8
     cv_trees: int = 10
+    patience: int = 30
     seed: int = 42
     parallel_fits: int = 8
-    refit: bool = False
 
-    def classifier(self, trees: int, validation: bool) -> GBTClassifier:
-        """A classifier of ``trees`` trees; with ``validation``, it stops early on the
-        rows flagged ``is_validation`` (which it does not train on)."""
-        extra = {"validationIndicatorCol": "is_validation", "validationTol": 0.0} if validation else {}
+    def classifier(self, trees: int) -> GBTClassifier:
+        """A class-weighted classifier of ``trees`` trees."""
         return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                              maxIter=trees, maxDepth=self.max_depth, stepSize=self.learning_rate,
                              subsamplingRate=self.subsample,
                              featureSubsetStrategy=str(self.feature_fraction), seed=self.seed,
-                             lossType="logistic", **extra)
+                             lossType="logistic")
 
 
 def assemble(rows: DataFrame) -> DataFrame:
@@ -118,23 +118,38 @@ class SymbolModel:
     best_iteration: int
 
 
+def best_size(losses: list[float], patience: int) -> int:
+    """Tree count with the lowest validation loss, scanning until ``patience`` rounds
+    pass without improvement."""
+    best, best_loss, since = 1, float("inf"), 0
+    for k, loss in enumerate(losses, start=1):
+        if loss < best_loss:
+            best, best_loss, since = k, loss, 0
+        else:
+            since += 1
+            if since >= patience:
+                break
+    return best
+
+
 def fit_symbol(rows: DataFrame, symbol: str, params: Boosting, partitions: int = 1) -> SymbolModel:
-    """Fit a symbol's model, its tree count early-stopped on the last fold's validation rows.
+    """Fit a symbol's model with its tree count chosen on the last fold's validation rows.
 
-    The early-stopped model is trained on the rows before that fold; with
-    ``params.refit`` it is refitted on every training row with the same
-    number of trees. A symbol too short for folds uses ``max_trees``.
+    A probe of ``max_trees`` trees is fitted on the training rows before that
+    fold; its log loss after every tree on the fold's validation rows gives
+    the best size (stopping after ``patience`` rounds without improvement).
+    The model is then refitted on every training row with that many trees.
+    A symbol too short for folds uses ``max_trees``.
     """
     train = (rows.where((F.col("symbol") == symbol) & (F.col("split") == "train"))
                  .select("features", "label", "weight", "is_validation").coalesce(partitions))
-    has_validation = train.where("is_validation").limit(1).count() > 0
-    if not has_validation:
-        model = params.classifier(params.max_trees, validation=False).fit(train)
-        return SymbolModel(symbol, model, params.max_trees)
-    model = params.classifier(params.max_trees, validation=True).fit(train)
-    trees = max(1, model.getNumTrees)
-    if params.refit:
-        model = params.classifier(trees, validation=False).fit(train)
+    early = train.where(~F.col("is_validation"))
+    held = train.where("is_validation")
+    trees = params.max_trees
+    if held.limit(1).count() > 0 and early.limit(1).count() > 0:
+        probe = params.classifier(params.max_trees).fit(early)
+        trees = best_size(list(probe.evaluateEachIteration(held)), params.patience)
+    model = params.classifier(trees).fit(train)
     return SymbolModel(symbol, model, trees)
 
 
@@ -289,7 +304,7 @@ def cross_validate_models(spark: SparkSession, tables_dir: str,
     def fit(g: str):
         part = (rows.where((F.col("_g") == g) & (F.col("role") == "train"))
                     .select("features", "label", "weight").coalesce(sizes[g]))
-        return g, params.classifier(params.cv_trees, validation=False).fit(part)
+        return g, params.classifier(params.cv_trees).fit(part)
 
     with ThreadPoolExecutor(max_workers=params.parallel_fits) as pool:
         fitted = list(pool.map(fit, sorted(sizes)))
@@ -406,10 +421,13 @@ def pooled_direction_model(spark: SparkSession, tables_dir: str,
     weight = round(float(weight), 2)
     rows = rows.withColumn("weight", F.when(F.col("target") == 1, F.lit(weight))
                                       .otherwise(F.lit(1.0))).persist()
-    train_all = rows.where(F.col("split") == "train")
-    model = params.classifier(params.max_trees, validation=True).fit(train_all)
-    if params.refit:
-        model = params.classifier(max(1, model.getNumTrees), validation=False).fit(train_all)
+    train_all = rows.where(F.col("split") == "train").select(
+        "features", "label", "weight", "is_validation")
+    probe = params.classifier(params.max_trees).fit(
+        train_all.where(~F.col("is_validation")))
+    trees = best_size(list(probe.evaluateEachIteration(train_all.where("is_validation"))),
+                      params.patience)
+    model = params.classifier(trees).fit(train_all)
     tested = prob_up(model.transform(rows.where(F.col("split") == "test"))).select(
         "symbol", "target", "prob_up")
     per_symbol = auc_by_group(tested, ["symbol"])
