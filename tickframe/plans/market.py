@@ -208,7 +208,8 @@ FROM (SELECT DISTINCT symbol FROM market_ticks)"""
 _CHOSEN_SQL = """
 chosen AS (SELECT symbol FROM (SELECT DISTINCT symbol FROM market_ticks)
            ORDER BY symbol COLLATE C LIMIT 5),
-bound AS (SELECT date_trunc('day', max(fetched_at)) + INTERVAL 1 DAY - INTERVAL 24 HOUR AS t
+bound AS (SELECT to_timestamp((CAST(floor(epoch(max(fetched_at))) AS BIGINT) // 86400 + 1) * 86400)
+                 - INTERVAL 24 HOUR AS t
           FROM market_ticks)"""
 
 SERIES_RANGE_SQL = f"""
