@@ -45,3 +45,16 @@ def test_compounding_matches_worked_case(spark):
     assert row.pnl == pytest.approx(197.6022)
     assert row.cash == pytest.approx(10195.6022)
     assert row.entry_fee == pytest.approx(2.0)
+
+
+def test_running_sum_across_blocks(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+    from tickframe.operators.series import running_sum
+    rng = np.random.default_rng(7)
+    rows = [(s, i, float(v)) for s in ("A", "B") for i, v in enumerate(rng.integers(0, 5, 50))]
+    df = spark.createDataFrame(rows, "k STRING, i INT, v DOUBLE")
+    got = running_sum(df, "k", "i", F.col("v"), "c", inclusive=False, block_rows=8).toPandas()
+    got = got.sort_values(["k", "i"])
+    want = got.groupby("k")["v"].cumsum() - got["v"]
+    assert np.allclose(got["c"].to_numpy(), want.to_numpy())

@@ -30,3 +30,19 @@ def test_indicator_matches_sql(spark, request, scale, job, sql):
 def test_feature_tables_match_sql(spark, request, scale, job, sql, keys):
     tables_dir = request.getfixturevalue(scale)
     check_against_sql(job(spark, tables_dir), sql, tables_dir, keys, rtol=1e-8, atol=1e-9)
+
+
+@pytest.mark.parametrize("block_rows", [64, 200])
+def test_indicators_do_not_depend_on_block_size(spark, sf001, block_rows):
+    from tickframe.operators.indicators import add_indicators
+    rows = add_indicators(fp.load_series(spark, sf001), block_rows=block_rows)
+    cols = ["symbol", "fetched_at", "current_price", "ema_12", "ema_26", "ema_cross", "macd",
+            "macd_signal", "macd_hist"]
+    check_against_sql(rows.select(*cols), fp.EMA_MACD_SQL, sf001, KEY, rtol=1e-8, atol=1e-9)
+    check_against_sql(rows.select("symbol", "fetched_at", "current_price", "rsi_14", "rsi_7"),
+                      fp.RSI_SQL, sf001, KEY, rtol=1e-8, atol=1e-9)
+    check_against_sql(rows.select("symbol", "fetched_at", "current_price", "ma_7", "ma_14",
+                                  "ma_30", "price_to_ma7", "price_to_ma14", "price_to_ma30"),
+                      fp.MOVING_AVERAGES_SQL, sf001, KEY, rtol=1e-8, atol=1e-9)
+    check_against_sql(rows.select("symbol", "fetched_at", "current_price", "target", "label_known"),
+                      fp.DIRECTION_LABELS_SQL, sf001, KEY)
