@@ -27,10 +27,15 @@ def load_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(price_series(ticks))
 
 
-def indicator_table(spark: SparkSession, tables_dir: str,
-                    horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Every series row with all indicators (warm-up rows included)."""
-    return materialize(add_indicators(load_series(spark, tables_dir), horizon=horizon))
+def indicator_table(spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_HORIZON,
+                    shared: bool = True) -> DataFrame:
+    """Every series row with all indicators (warm-up rows included).
+
+    ``shared``: the result feeds several branches, so it is computed once into
+    the checkpoint folder; a single projection of it needs no copy.
+    """
+    table = add_indicators(load_series(spark, tables_dir), horizon=horizon)
+    return materialize(table) if shared else table
 
 
 def feature_rows(indicators: DataFrame, min_rows: int = MIN_SERIES_ROWS) -> DataFrame:
@@ -67,33 +72,33 @@ def write_feature_table(features: DataFrame, path: str) -> None:
 
 def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 7/14/30-row price means and the price's distance from each."""
-    return indicator_table(spark, tables_dir).select(
+    return indicator_table(spark, tables_dir, shared=False).select(
         "symbol", "fetched_at", "current_price", "ma_7", "ma_14", "ma_30",
         "price_to_ma7", "price_to_ma14", "price_to_ma30")
 
 
 def ema_macd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """12- and 26-row EMAs, MACD line, 9-row signal and histogram."""
-    return indicator_table(spark, tables_dir).select(
+    return indicator_table(spark, tables_dir, shared=False).select(
         "symbol", "fetched_at", "current_price", "ema_12", "ema_26", "ema_cross", "macd",
         "macd_signal", "macd_hist")
 
 
 def rsi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """14- and 7-row relative strength index with exponential smoothing."""
-    return indicator_table(spark, tables_dir).select(
+    return indicator_table(spark, tables_dir, shared=False).select(
         "symbol", "fetched_at", "current_price", "rsi_14", "rsi_7")
 
 
 def bollinger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """20-row Bollinger bands, width and position of the price within them."""
-    return indicator_table(spark, tables_dir).select(
+    return indicator_table(spark, tables_dir, shared=False).select(
         "symbol", "fetched_at", "current_price", "bb_upper", "bb_lower", "bb_width", "bb_position")
 
 
 def momentum_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates of change, return volatility, volume ratio and high-low range."""
-    return indicator_table(spark, tables_dir).select(
+    return indicator_table(spark, tables_dir, shared=False).select(
         "symbol", "fetched_at", "roc_1", "roc_5", "roc_14", "volatility_7", "volatility_14",
         "volume_ma14", "volume_ratio", "hl_range")
 
