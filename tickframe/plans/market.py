@@ -118,7 +118,7 @@ def series_range(spark: SparkSession, tables_dir: str, symbols: Sequence[str] |
         return picked.where(F.col("symbol").isin(list(symbols)))
     # The default selection holds at most five rows.
     chosen = distinct_symbols(spark, tables_dir).where("default_selected").select("symbol")
-    return picked.join(F.broadcast(chosen), "symbol", "left_semi")
+    return picked.join(F.broadcast(chosen), "symbol", "left_semi").select(*ticks.columns)
 
 
 def rebased_series(spark: SparkSession, tables_dir: str, symbols: Sequence[str] | None = None,
