@@ -52,3 +52,14 @@ def test_scores_are_probabilities_and_signals_follow_rule(spark, sf001, stored):
         # The rule is decided before rounding; only a value at the rounding edge may differ.
         if abs(r.prob_up - 0.6) > 1e-4 and abs(r.prob_down - 0.6) > 1e-4:
             assert r.signal == want
+
+
+def test_stream_signals_equal_batch_signals(spark, sf001, stored, tmp_path):
+    from tickframe.streaming import ticks as st
+    root, _ = stored
+    cols = ["symbol", "price", "signal", "prob_up", "prob_down", "confidence", "horizon"]
+    streamed = st.stream_signals(spark, sf001, root=root, out_dir=str(tmp_path / "s")).select(*cols)
+    batch = models.latest_signals(spark, sf001, root=root).select(*cols)
+    got = sorted(tuple(r) for r in streamed.collect())
+    want = sorted(tuple(r) for r in batch.collect())
+    assert got == want and got
