@@ -63,3 +63,16 @@ def test_stream_signals_equal_batch_signals(spark, sf001, stored, tmp_path):
     got = sorted(tuple(r) for r in streamed.collect())
     want = sorted(tuple(r) for r in batch.collect())
     assert got == want and got
+
+
+def test_scores_from_stored_feature_table(spark, sf001, stored, tmp_path):
+    from tickframe.plans import features
+    root, _ = stored
+    path = str(tmp_path / "features")
+    features.write_feature_table(features.feature_matrix(spark, sf001), path)
+    a = models.score_history(spark, sf001, root=root, features_path=path)
+    b = models.score_history(spark, sf001, root=root)
+    joined = a.join(b.withColumnRenamed("prob_up", "p2"), ["symbol", "fetched_at", "seq",
+                                                           "current_price"])
+    assert joined.count() == b.count() == a.count()
+    assert joined.where(F.abs(F.col("prob_up") - F.col("p2")) > 1e-12).count() == 0

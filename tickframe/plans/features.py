@@ -70,6 +70,21 @@ def write_feature_table(features: DataFrame, path: str) -> None:
              .write.mode("overwrite").partitionBy("tick_date").parquet(path))
 
 
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """A feature table stored by ``write_feature_table``, in feature-matrix columns.
+
+    Filters on ``tick_date`` prune the date partitions.
+    """
+    return spark.read.parquet(path).select(*FEATURE_MATRIX_COLUMNS)
+
+
+def features_for(spark: SparkSession, tables_dir: str, features_path: str | None = None) -> DataFrame:
+    """The stored feature table at ``features_path`` if given, else the one computed from the ticks."""
+    if features_path:
+        return read_feature_table(spark, features_path)
+    return feature_matrix(spark, tables_dir)
+
+
 def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 7/14/30-row price means and the price's distance from each."""
     return indicator_table(spark, tables_dir, shared=False).select(

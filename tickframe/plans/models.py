@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tickframe.operators.metrics import auc_by_group
 from tickframe.plans.evaluation import (FOLDS, TRAIN_SHARE, balance, fold_rows, scaled, scaling,
                                         signal_columns, split_rows)
-from tickframe.plans.features import feature_matrix
+from tickframe.plans.features import feature_matrix, features_for
 from tickframe.plans.market import as_of_column, latest_prices
 from tickframe.schemas import FEATURE_COLUMNS
 from tickframe.session import fresh_dir
@@ -224,12 +224,14 @@ def load_models(spark: SparkSession, root: str,
 # --------------------------------------------------------------------- jobs
 
 def fit_and_save(spark: SparkSession, tables_dir: str, root: str,
-                 params: Boosting = Boosting()) -> tuple[list[SymbolModel], DataFrame]:
+                 params: Boosting = Boosting(),
+                 features_path: str | None = None) -> tuple[list[SymbolModel], DataFrame]:
     """Fit every symbol's model and save it with its scaling statistics under ``root``.
 
-    Returns the models and the (persisted) model rows; unpersist them when done.
+    ``features_path`` names a stored feature table to train from. Returns the
+    models and the (persisted) model rows; unpersist them when done.
     """
-    features = feature_matrix(spark, tables_dir)
+    features = features_for(spark, tables_dir, features_path)
     rows = model_rows(features).persist()
     models = fit_all(rows, params)
     stats = scaling(split_rows(features).where(F.col("split") == "train"), "symbol")
@@ -239,10 +241,10 @@ def fit_and_save(spark: SparkSession, tables_dir: str, root: str,
 
 
 def train(spark: SparkSession, tables_dir: str, root: str | None = None,
-          params: Boosting = Boosting()) -> tuple[DataFrame, str]:
+          params: Boosting = Boosting(), features_path: str | None = None) -> tuple[DataFrame, str]:
     """Fit and save every symbol's model; returns the quality table and the model folder."""
     root = root or fresh_dir(spark, "models")
-    models, rows = fit_and_save(spark, tables_dir, root, params)
+    models, rows = fit_and_save(spark, tables_dir, root, params, features_path)
     tested = score_with(models, rows.where(F.col("split") == "test"), ["symbol", "target"])
     counts = rows.groupBy("symbol").agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
@@ -352,9 +354,10 @@ def score_rows(spark: SparkSession, features: DataFrame, root: str,
     return score_loaded(models, stats, features, keep)
 
 
-def score_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def score_history(spark: SparkSession, tables_dir: str, root: str | None = None,
+                  features_path: str | None = None) -> DataFrame:
     """Up-probability of every feature row from its symbol's stored model."""
-    features = feature_matrix(spark, tables_dir)
+    features = features_for(spark, tables_dir, features_path)
     return score_rows(spark, features, model_root(spark, tables_dir, root),
                       ["symbol", "fetched_at", "seq", "current_price"])
 
