@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.series import halo_blocks, index_series
-from tickframe.session import materialize
 from tickframe.operators.smoothing import DEFAULT_BLOCK_ROWS, Smoothing, smooth, span_alpha
 
 # The longest look-back of any frame: a 30-row mean needs 29 earlier rows.
@@ -50,6 +49,25 @@ def _frame_std(x: Column, w: Window, n: int) -> Column:
     return F.when(F.count(x).over(frame) == n, F.stddev_samp(x).over(frame))
 
 
+MACD_SIGNAL_SPAN = 9
+
+
+def signal_line(fast: Column, fast_alpha: float, slow: Column, slow_alpha: float,
+                direct: Column, alpha: float) -> Column:
+    """``ewm(fast - slow, alpha)`` from the single averages of the same series.
+
+    With ``E_a`` the average seeded by the first value, ``E_s(E_a(x)) =
+    c·E_a(x) + (1 - c)·E_s(x)`` with ``c = s·(1 - a) / (s - a)``: both sides are
+    the same linear filter and start from the same constant history.
+    ``direct`` is ``E_s(x)``. Written as differences, so the first row gives 0.
+    """
+    def weight(a: float) -> float:
+        return alpha * (1 - a) / (alpha - a)
+
+    return (F.lit(weight(fast_alpha)) * (fast - direct)
+            - F.lit(weight(slow_alpha)) * (slow - direct))
+
+
 def add_labels(series: DataFrame, key: str = "symbol", index_col: str = "i",
                price_col: str = "current_price", horizon: int = DEFAULT_HORIZON,
                block_rows: int = 4096) -> DataFrame:
@@ -130,20 +148,26 @@ def add_indicators(series: DataFrame, key: str = "symbol", index_col: str = "i",
         "label_known": F.col("_ahead").isNotNull(),
     })
 
-    first_pass = [
+    # One smoothing pass. The signal line is an average of averages; the
+    # filters are linear and share their seeding, so it is a fixed mix of
+    # single averages of the price (see ``signal_line``).
+    signal_alpha = span_alpha(MACD_SIGNAL_SPAN)
+    smoothings = [
         Smoothing("ema_12", span_alpha(12), price_col),
         Smoothing("ema_26", span_alpha(26), price_col),
+        Smoothing("_ema_sig", signal_alpha, price_col),
         Smoothing("_g14", 1 / 14, "_gain", start=1),
         Smoothing("_l14", 1 / 14, "_loss", start=1),
         Smoothing("_g7", 1 / 7, "_gain", start=1),
         Smoothing("_l7", 1 / 7, "_loss", start=1),
     ]
-    df = smooth(df, [key], index_col, first_pass, block_col="_blk", own_col="_own",
+    df = smooth(df, [key], index_col, smoothings, block_col="_blk", own_col="_own",
                 block_rows=block_rows)
-    # The second pass reads the first twice (rows and block ends): compute it once.
-    df = materialize(df.withColumn("macd", F.col("ema_12") - F.col("ema_26")))
-    df = smooth(df, [key], index_col, [Smoothing("macd_signal", span_alpha(9), "macd")],
-                block_col="_blk", own_col=None, block_rows=block_rows)
+    df = df.withColumns({
+        "macd": F.col("ema_12") - F.col("ema_26"),
+        "macd_signal": signal_line(F.col("ema_12"), span_alpha(12), F.col("ema_26"),
+                                   span_alpha(26), F.col("_ema_sig"), signal_alpha),
+    })
 
     def rsi(period: int, gain: str, loss: str) -> Column:
         ratio = F.try_divide(F.col(gain), F.col(loss))
