@@ -25,6 +25,9 @@ def landed_in_parts(spark, tables_dir, name, order, parts, first=None, folder=No
         path = os.path.join(folder, f"part-{k:03d}.parquet")
         if not os.path.exists(path):
             pq.write_table(table.slice(k * size, size), path)
+            # A file stream takes files in modification-time order: land them in seq order.
+            stamp = 1_700_000_000 + 10 * k
+            os.utime(path, (stamp, stamp))
     return folder
 
 
