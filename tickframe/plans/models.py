@@ -97,6 +97,11 @@ def model_rows(features: DataFrame, key: str = "symbol") -> DataFrame:
     Training statistics and class weights come from each key's training rows
     only; the validation flag marks the last expanding fold's validation rows.
     """
+    return model_inputs(features, key)[0]
+
+
+def model_inputs(features: DataFrame, key: str = "symbol") -> tuple[DataFrame, DataFrame]:
+    """``model_rows`` and the scaling statistics they were scaled with."""
     split = split_rows(features)
     train = split.where(F.col("split") == "train")
     stats = scaling(train, key)
@@ -108,7 +113,7 @@ def model_rows(features: DataFrame, key: str = "symbol") -> DataFrame:
             .withColumn("weight", F.when(F.col("target") == 1, F.col("pos_weight"))
                                    .otherwise(F.lit(1.0)))
             .withColumn("is_validation", (F.col("split") == "train") & (t > 0) & (F.col("i") >= m - t)))
-    return assemble(rows)
+    return assemble(rows), stats
 
 
 @dataclass
@@ -231,10 +236,9 @@ def fit_and_save(spark: SparkSession, tables_dir: str, root: str,
     ``features_path`` names a stored feature table to train from. Returns the
     models and the (persisted) model rows; unpersist them when done.
     """
-    features = features_for(spark, tables_dir, features_path)
-    rows = model_rows(features).persist()
+    rows, stats = model_inputs(features_for(spark, tables_dir, features_path))
+    rows = rows.persist()
     models = fit_all(rows, params)
-    stats = scaling(split_rows(features).where(F.col("split") == "train"), "symbol")
     save_models(models, stats, root)
     _TRAINED[tables_dir] = root
     return models, rows
