@@ -43,7 +43,7 @@ def odd() -> str:
 
 
 def run_sql(sql: str, tables_dir: str) -> pd.DataFrame:
-    """Run reference SQL in DuckDB over the stored tables, registered as views."""
+    """Run a SQL statement in DuckDB over the stored tables, registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_SCHEMAS:

@@ -86,7 +86,7 @@ def distinct_symbols(spark: SparkSession, tables_dir: str,
 
 
 def default_as_of(ticks: DataFrame) -> Column:
-    """The first UTC midnight after the newest stored tick: the chart's reference time.
+    """The first UTC midnight after the newest stored tick: the time the chart is anchored to.
 
     One scalar is fetched; it is computed in epoch seconds, so neither the
     session nor the Python time zone matters.
