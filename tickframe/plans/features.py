@@ -144,7 +144,7 @@ def history_gate(spark: SparkSession, tables_dir: str, min_rows: int = MIN_SERIE
                    .withColumn("eligible_evaluation", F.col("n_feature_rows") >= min_feature_rows))
 
 
-# Reference SQL: the deduplicated, priced series with 1-based row numbers.
+# SQL statement of the deduplicated, priced series with 1-based row numbers.
 SERIES_SQL = """
 series AS (
   SELECT symbol, fetched_at, seq, current_price AS p, total_volume AS v, high_24h, low_24h,
