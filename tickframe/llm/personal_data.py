@@ -26,7 +26,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 SECRET = r"(?<![A-Za-z0-9])(?=[0-9]*+[a-f])[0-9a-f]{16,}+(?![A-Za-z0-9])"
 # Values that a context can reveal: longer words with a digit.
 VALUE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{6,}+"
-OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+OCTET = r"(?:0++|0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?))"
 KINDS = ("email", "ip", "card", "phone", "secret", "context")
 ROUNDS = 3
 SUPPORT = 5             # different values a pattern must introduce before it is believed
