@@ -30,7 +30,11 @@ def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
-    """Compute a narrow table once; mark it for broadcasting only if it has at most ``rows`` rows."""
+def broadcast_if_small(df: DataFrame, size: Column | None = None, limit: int = 500_000) -> DataFrame:
+    """Compute a narrow table once; mark it for broadcasting only if it is counted to be small.
+
+    ``size`` is what a row counts for, one by default; with arrays in the rows, their length.
+    """
     df = materialize(df)
-    return F.broadcast(df) if df.count() <= rows else df
+    total = df.agg(F.sum(F.lit(1) if size is None else size + 1)).first()[0] or 0
+    return F.broadcast(df) if total <= limit else df

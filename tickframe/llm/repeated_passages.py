@@ -1,6 +1,6 @@
 """Removing passages that an earlier document already holds, with suffix arrays in shards.
 
-Every 50-byte string is assigned to an anchor, the smallest hash among its 8-byte substrings, so
+Every 50-byte string is assigned to an anchor, the smallest hash among its 20-byte substrings, so
 equal strings share it wherever they stand, and neighbouring strings mostly share it too.
 Anchors that occur in one document only can't hold a repeat. The text around the others goes
 to the anchor's shard, where a suffix array built by induced sorting puts equal strings side by
@@ -9,19 +9,17 @@ side. What is found are stretches of documents, which are then cut from the text
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.corpus import read_documents
+from tickframe.llm.corpus import broadcast_if_small, read_documents
 from tickframe.llm.suffix_array import leading_words, repeats_previous, suffix_array
 from tickframe.session import materialize
 
 LENGTH = 50             # bytes that make a repeated passage
-GRAM = 8                # bytes hashed for an anchor
+GRAM = 20               # bytes hashed for an anchor; shorter ones recur by chance
 SHARD_BYTES = 2_000_000  # text that one suffix array holds
 
 
@@ -30,8 +28,10 @@ def anchor_runs(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarr
     strings = len(data) - length + 1
     if strings < 1:
         return (np.empty(0, np.int64),) * 3
-    smallest = leading_words(np.frombuffer(data, np.uint8))[:len(data) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15)
-    smallest = (smallest ^ (smallest >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    words, smallest = leading_words(np.frombuffer(data, np.uint8)), np.uint64(GRAM)
+    for at in (0, 8, GRAM - 8):
+        smallest = (smallest ^ words[at:at + len(data) - GRAM + 1]) * np.uint64(0x9E3779B97F4A7C15)
+        smallest ^= smallest >> np.uint64(31)
     width, wanted = 1, length - GRAM + 1        # minimum over ``wanted`` neighbours, by doubling
     while width < wanted:
         step = min(width, wanted - width)
@@ -41,14 +41,32 @@ def anchor_runs(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarr
     return smallest[first].view(np.int64), first, np.concatenate([first[1:] - 1, [strings - 1]])
 
 
-def _anchors(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in batches:
-        yield batch.map(lambda data: [{"anchor": a, "first": f, "last": l} for a, f, l in
-                                      zip(*(column.tolist() for column in anchor_runs(data)))])
+def _anchors(data: pd.Series) -> pd.Series:
+    return data.map(lambda text: np.unique(anchor_runs(text)[0]))
+
+
+def _parts(shards: int):
+    def parts(data: pd.Series, wanted: pd.Series) -> pd.Series:
+        """The text around each wanted anchor, with the anchor's shard."""
+        found = []
+        for text, anchors in zip(data, wanted):
+            runs = anchor_runs(text)
+            keep = np.isin(runs[0], anchors)
+            found.append([{"shard": anchor % shards, "first": first, "part": text[first:last + LENGTH]}
+                          for anchor, first, last in zip(*(column[keep].tolist() for column in runs))])
+        return pd.Series(found)
+    return parts
 
 
 def _repeats(group: pd.DataFrame) -> pd.DataFrame:
     """Stretches of one shard's texts that begin with a string of an earlier document."""
+    # Equal parts stand for one another: all but the earliest document's are repeats throughout,
+    # and only different parts are sorted.
+    earliest_equal = group.groupby("part")["doc_id"].transform("min")
+    copies = group[group["doc_id"] > earliest_equal]
+    repeated = pd.DataFrame({"row": copies["row"], "start": copies["first"],
+                             "stop": copies["first"] + copies["part"].map(len)})
+    group = group[group["doc_id"] == earliest_equal].drop_duplicates("part")
     parts = group["part"].tolist()
     sizes = np.array([len(part) for part in parts])
     text = np.frombuffer(b"".join(parts), np.uint8)
@@ -67,9 +85,10 @@ def _repeats(group: pd.DataFrame) -> pd.DataFrame:
     new = np.diff(found, prepend=-2) != 1
     new |= np.diff(owner[found], prepend=-1) != 0
     first, last = found[new], found[np.roll(new, -1)] if len(found) else found
-    return pd.DataFrame({"row": group["row"].to_numpy()[owner[first]],
-                         "start": group["first"].to_numpy()[owner[first]] + inside[first],
-                         "stop": group["first"].to_numpy()[owner[first]] + inside[last] + LENGTH})
+    return pd.concat([repeated, pd.DataFrame({
+        "row": group["row"].to_numpy()[owner[first]],
+        "start": group["first"].to_numpy()[owner[first]] + inside[first],
+        "stop": group["first"].to_numpy()[owner[first]] + inside[last] + LENGTH})])
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
@@ -77,32 +96,40 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``row`` (a key of the text), ``doc_id`` and ``data`` (bytes). Stretches may overlap.
     """
-    anchors = F.pandas_udf(_anchors, "array<struct<anchor:long,first:int,last:int>>")
-    runs = docs.select("row", "doc_id", F.inline(anchors("data")))
+    anchors = F.pandas_udf(_anchors, "array<long>")
     everywhere = Window.partitionBy("anchor")
-    shared = (runs.withColumn("low", F.min("doc_id").over(everywhere)).withColumn("high", F.max("doc_id").over(everywhere))
+    shared = (docs.select("row", "doc_id", F.explode(anchors("data")).alias("anchor"))
+                  .withColumn("low", F.min("doc_id").over(everywhere)).withColumn("high", F.max("doc_id").over(everywhere))
                   .where("low < high"))
-    wanted = materialize(shared.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs")))
-    volume = wanted.select(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda total, run:
-                                             total + run["last"] - run["first"] + LENGTH))).first()[0] or 0
-    parts = docs.join(wanted, "row").select("row", "doc_id", "data", F.explode("runs").alias("run")).select(
-        "row", "doc_id", F.col("run.first").alias("first"),
-        F.pmod("run.anchor", F.lit(volume // SHARD_BYTES + 1)).alias("shard"),
-        F.substring("data", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + LENGTH).alias("part"))
-    return parts.groupBy("shard").applyInPandas(_repeats, "row long, start long, stop long")
-
-
-def _cut(data: bytes, stretches: list | None) -> tuple[int, int, bytes]:
-    """Bytes removed, number of maximal removed runs, and what is left."""
-    removed, runs, kept, end = 0, 0, [], 0
-    for start, stop in sorted((s["start"], s["stop"]) for s in (stretches if stretches is not None else ())):
-        if start > end or not runs:
-            kept.append(data[end:start])
-            runs += 1
-            end = start
-        removed += max(0, stop - end)
-        end = max(end, stop)
-    return removed, runs, b"".join([*kept, data[end:]])
+    wanted = materialize(shared.groupBy("row").agg(F.collect_set("anchor").alias("wanted")))
+    volume = (wanted.select(F.sum(F.size("wanted"))).first()[0] or 0) * (2 * LENGTH - GRAM)
+    parts = F.pandas_udf(_parts(volume // SHARD_BYTES + 1), "array<struct<shard:long,first:long,part:binary>>")
+    placed = docs.join(wanted, "row").select("row", "doc_id", F.inline(parts("data", "wanted")))
+    return placed.groupBy("shard").applyInPandas(_repeats, "row long, start long, stop long")
+
+
+def _merge(stretches: pd.Series) -> pd.Series:
+    """Sorted, disjoint and not touching."""
+    merged = []
+    for row in stretches:
+        spans: list[dict[str, int]] = []
+        for start, stop in sorted((s["start"], s["stop"]) for s in row):
+            if spans and start <= spans[-1]["stop"]:
+                spans[-1]["stop"] = max(stop, spans[-1]["stop"])
+            else:
+                spans.append({"start": start, "stop": stop})
+        merged.append(spans)
+    return pd.Series(merged)
+
+
+def _cut(data: pd.Series, removed: pd.Series) -> pd.Series:
+    """What lies between the removed spans."""
+    kept = []
+    for text, spans in zip(data, removed):
+        ends = [0, *(span["stop"] for span in spans)]
+        starts = [*(span["start"] for span in spans), len(text)]
+        kept.append(b"".join(text[end:start] for end, start in zip(ends, starts)))
+    return pd.Series(kept)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -116,15 +143,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     data = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", data.alias("data"))
     stretches = repeated_stretches(rows.where("doc_id is not null"))
-    found = stretches.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
-
-    def cut(data: pd.Series, stretches: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(*pair) for pair in zip(data, stretches)], columns=["n_removed", "n_spans", "kept"])
-
-    cut_out = F.pandas_udf(cut, "n_removed long, n_spans long, kept binary")
-    return (rows.join(found, "row", "left")
-                .select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), cut_out("data", "stretches").alias("c"))
-                .select("doc_id", "n_bytes", "c.*"))
+    spans = "array<struct<start:long,stop:long>>"
+    found = broadcast_if_small(
+        stretches.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
+                 .select("row", F.pandas_udf(_merge, spans)("found").alias("removed")), size=F.size("removed"))
+    removed = F.coalesce("removed", F.expr(f"cast(array() as {spans})"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return (rows.join(found, "row", "left").select("doc_id", "data", removed.alias("removed"))
+                .select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), length.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"),
+                        F.pandas_udf(_cut, "binary")("data", "removed").alias("kept")))
 
 
 def document_remains(spark: SparkSession, tables_dir: str) -> DataFrame:
