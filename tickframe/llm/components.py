@@ -15,7 +15,8 @@ def component_labels(links: DataFrame) -> DataFrame:
     label's own label, so the distance to the smallest node shrinks by half or
     more. Labels are written to the checkpoint folder after each pass.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = materialize(links.select(F.inline(ways)).distinct())
     labels = materialize(both.groupBy(F.col("a").alias("node"))
                              .agg(F.least(F.min("b"), F.min("a")).alias("component")))
     while True:
