@@ -85,8 +85,12 @@ def distinct_symbols(spark: SparkSession, tables_dir: str,
             .select("symbol", "ordinal", "default_selected"))
 
 
-def default_as_of(ticks: DataFrame) -> Column:
-    """The first UTC midnight after the newest stored tick: the time the chart is anchored to.
+# The time that charts are anchored to unless a caller names another.
+CHART_AS_OF = "2026-05-18 00:00:00 UTC"
+
+
+def newest_midnight(ticks: DataFrame) -> Column:
+    """The first UTC midnight after the newest stored tick, as an ``as_of`` for live data.
 
     One scalar is fetched; it is computed in epoch seconds, so neither the
     session nor the Python time zone matters.
@@ -103,16 +107,15 @@ def as_of_column(value: datetime | str | Column) -> Column:
 
 
 def series_range(spark: SparkSession, tables_dir: str, symbols: Sequence[str] | None = None,
-                 hours: int = 24, as_of: datetime | str | None = None) -> DataFrame:
+                 hours: int = 24, as_of: datetime | str | Column = CHART_AS_OF) -> DataFrame:
     """Ticks of the chosen symbols from ``as_of - hours`` on, as stored.
 
     ``symbols`` defaults to the default selection of ``distinct_symbols``;
-    ``as_of`` to ``default_as_of``. Both filters reach the parquet scan.
+    for live data pass ``newest_midnight(ticks)`` as ``as_of``. Both filters reach the parquet scan.
     """
     ticks = read_table(spark, tables_dir, "market_ticks",
                        ["seq", "symbol", "fetched_at", "current_price", "total_volume"])
-    as_of = default_as_of(ticks) if as_of is None else as_of_column(as_of)
-    start = as_of - F.make_dt_interval(hours=F.lit(int(hours)))
+    start = as_of_column(as_of) - F.make_dt_interval(hours=F.lit(int(hours)))
     picked = ticks.where(F.col("fetched_at") >= start)
     if symbols is not None:
         return picked.where(F.col("symbol").isin(list(symbols)))
@@ -122,7 +125,7 @@ def series_range(spark: SparkSession, tables_dir: str, symbols: Sequence[str] |
 
 
 def rebased_series(spark: SparkSession, tables_dir: str, symbols: Sequence[str] | None = None,
-                   hours: int = 24, as_of: datetime | str | None = None) -> DataFrame:
+                   hours: int = 24, as_of: datetime | str | Column = CHART_AS_OF) -> DataFrame:
     """Percent change of each chosen symbol's price from its first price in the range."""
     rows = series_range(spark, tables_dir, symbols, hours, as_of).where(
         F.col("current_price").isNotNull())

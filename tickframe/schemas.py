@@ -58,7 +58,7 @@ TICKER_FRAME = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("method", T.StringType()),
     T.StructField("success", T.BooleanType()),
-    T.StructField("data", T.ArrayType(TICKER_ITEM)),
+    T.StructField("data", T.ArrayType(T.StringType())),  # items as JSON text
 ])
 
 # One coin object of a market-listing page; numbers as text, as above.
