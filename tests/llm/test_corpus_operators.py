@@ -104,6 +104,21 @@ def test_repeated_passages_match_all_strings(docs, texts):
             assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == expected[r["doc_id"]]
 
 
+def test_repeats_at_several_places_of_one_document(spark, monkeypatch):
+    """Texts made up for the test: a late document holds one partly repeated passage three times."""
+    monkeypatch.setattr(repeated_passages, "PARTS", 40)
+    rng = random.Random(3)
+    early, own, *between = ("".join(rng.choices("abcdefgh ", k=70)) for _ in range(6))
+    texts = {1: own[:9] + early, 2: "".join(early[5:] + own + gap for gap in between[:3]), 3: between[3] + own + early}
+    seen, rows = set(), spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeated_passages.without_repeats(rows).collect()}
+    for doc_id, text in sorted(texts.items()):
+        strings = [text[k:k + 50] for k in range(len(text) - 49)]
+        gone = {k + d for k, string in enumerate(strings) if string in seen for d in range(50)}
+        assert found[doc_id] == "".join(c for k, c in enumerate(text) if k not in gone)
+        seen |= set(strings)
+
+
 def test_shards_are_even_and_numbered(spark):
     rows = [(k, "copy " * 40 if k % 3 == 0 else " ".join(prose(k, 40))) for k in range(900)]
     found = sharding.shard_slots(spark.createDataFrame(rows, "doc_id long, text string"), 6).toPandas()
