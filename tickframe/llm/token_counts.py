@@ -21,7 +21,7 @@ from tickframe.llm.corpus import read_documents
 
 WORD_START = "▁"
 UNKNOWN_COST = 10.0     # how much less likely than the rarest piece an unknown character is
-MAX_NODES = 400_000     # a fuller trie is started anew, which changes no result
+MAX_NODES = 800_000     # a fuller trie is started anew, which changes no result
 
 
 def read_vocabulary(path: str) -> dict[str, float]:
@@ -41,41 +41,43 @@ class WordTrie(dict):
     """Word (UTF-8) to token count. Missing words are inserted in the trie and solved."""
 
     def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        # Ends of pieces that are no pieces themselves are impossible choices, but longer
+        # pieces may follow; where not even an end is known, the search for pieces stops.
+        self.pieces = {piece[k:]: -math.inf for piece in pieces for k in range(1, len(piece))} | pieces
         self.unknown = min(pieces.values(), default=0.0) - UNKNOWN_COST
         self.clear()
 
     def clear(self) -> None:
         super().clear()
-        self.nodes: dict[tuple[int, str], int] = {}    # (parent, character) -> node
+        self.nodes: dict[int, int] = {}     # parent and character, as one number -> node
         self.scores, self.tokens = [0.0], [0]          # of the best segmentation up to each node
 
     def __missing__(self, word: bytes) -> int:
         text = WORD_START + word.decode("utf-8", "surrogatepass")
+        nodes, scores, tokens, pieces = self.nodes, self.scores, self.tokens, self.pieces
         path, node = [0], 0
         for end, letter in enumerate(text, 1):
-            child = self.nodes.get((node, letter))
+            branch = node << 21 | ord(letter)
+            child = nodes.get(branch)
             if child is None:
-                child = self.nodes[node, letter] = len(self.scores)
-                self._solve(text, end, path)
+                # The best way to end a segmentation here; of equal ones, that with fewer tokens.
+                child = nodes[branch] = len(scores)
+                best, count = scores[node] + self.unknown, tokens[node] + 1
+                for start in range(end - 1, -1, -1):
+                    value = pieces.get(text[start:end])
+                    if value is None:
+                        break
+                    before = path[start]
+                    value += scores[before]
+                    if value > best or value == best and tokens[before] + 1 < count:
+                        best, count = value, tokens[before] + 1
+                scores.append(best)
+                tokens.append(count)
             path.append(child)
             node = child
-        count = self[word] = self.tokens[node]
+        count = self[word] = tokens[node]
         return count
 
-    def _solve(self, text: str, end: int, path: list[int]) -> None:
-        """Append the best score and token count of the prefix ``text[:end]``."""
-        best, count = self.scores[path[end - 1]] + self.unknown, self.tokens[path[end - 1]] + 1
-        for start in range(max(0, end - self.longest), end):
-            value = self.pieces.get(text[start:end])
-            if value is not None:
-                score, tokens = self.scores[path[start]] + value, self.tokens[path[start]] + 1
-                if (score, -tokens) > (best, -count):
-                    best, count = score, tokens
-        self.scores.append(best)
-        self.tokens.append(count)
-
 
 def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``n_words`` and ``n_tokens`` of every whole text; 0 for a null text.
