@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from conftest import assert_frames_match
 from tickframe.plans import features as fp
@@ -47,15 +48,16 @@ def test_dedup_stream_equals_batch_across_restart(spark, small, tmp_path):
     st.start_tick_dedup(staged(spark, folder, "market_ticks"), out)
     landed_in_parts(spark, small, "market_ticks", "seq", 3, folder=folder)
     store = st.start_tick_dedup(staged(spark, folder, "market_ticks"), out)
-    got = spark.read.parquet(store).drop("tick_date").toPandas()
+    got = st.stored_ticks(spark, store, "seq").toPandas()
     want = market.tick_store_dedup(spark, small).toPandas()
     assert_frames_match(got[want.columns], want, ["symbol", "fetched_at"])
 
 
 def test_ingest_stream_equals_batch(spark, small, tmp_path):
-    folder = landed_in_parts(spark, small, "ticker_frames", "msg_id", 3)
+    # The last messages land first.
+    folder = landed_in_parts(spark, small, "ticker_frames", [("msg_id", "descending")], 3)
     store = st.start_tick_ingest(staged(spark, folder, "ticker_frames"), str(tmp_path / "ingest"))
-    got = spark.read.parquet(store).select(*st.STREAM_TICK_COLUMNS).toPandas()
+    got = st.stored_ticks(spark, store, "msg_id").select(*st.STREAM_TICK_COLUMNS).toPandas()
     parsed = ingest.parse_ticks(read_table(spark, small, "ticker_frames"))
     from tickframe.operators.series import first_per_key
     want = first_per_key(parsed.drop("item_pos"), ["symbol", "fetched_at"], ["msg_id"])
@@ -78,3 +80,41 @@ def test_feature_stream_equals_batch(spark, small, tmp_path):
     want = fp.feature_matrix(spark, small).select(*st.STREAM_FEATURE_COLUMNS)
     assert_frames_match(got.toPandas(), want.toPandas(), ["symbol", "fetched_at"],
                         rtol=1e-9, atol=1e-9)
+
+
+def test_replayed_batch_completes_the_features(spark, small, tmp_path, monkeypatch):
+    """A job that stops between storing a batch's ticks and its features loses nothing."""
+    out = str(tmp_path / "crash")
+    with monkeypatch.context() as broken:
+        broken.setattr(st, "publish", lambda *_: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            st.stream_features(spark, small, out)
+    assert st.stored_ticks(spark, f"{out}/ticks", "seq").count() > 0
+    got = st.stream_features(spark, small, out)
+    want = fp.feature_matrix(spark, small).select(*st.STREAM_FEATURE_COLUMNS)
+    assert_frames_match(got.toPandas(), want.toPandas(), ["symbol", "fetched_at"], rtol=1e-9, atol=1e-9)
+
+
+def test_replayed_batch_gives_one_price_per_symbol(spark, small, tmp_path, monkeypatch):
+    publish, out = st.publish, str(tmp_path / "prices")
+
+    def publish_then_stop(*version):
+        publish(*version)
+        raise RuntimeError("stopped after the write")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(st, "publish", publish_then_stop)
+        with pytest.raises(StreamingQueryException):
+            st.stream_latest_prices(spark, small, out)
+    got = st.stream_latest_prices(spark, small, out).toPandas()
+    assert_frames_match(got, market.latest_per_symbol(spark, small).toPandas(), ["symbol"])
+
+
+def test_tables_stored_as_folders_are_streamed(spark, small, tmp_path):
+    for name in ("market_ticks", "ticker_frames"):
+        read_table(spark, small, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = st.tick_stream_dedup(spark, str(tmp_path)).toPandas()
+    want = market.tick_store_dedup(spark, small).toPandas()
+    assert_frames_match(got, want[got.columns], ["symbol", "fetched_at"])
+    frames = st.tick_stream_ingest(spark, str(tmp_path)).count()
+    assert frames == st.tick_stream_ingest(spark, small).count() > 0

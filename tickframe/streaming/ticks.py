@@ -3,13 +3,17 @@
 Every job reads a table folder as a file stream, processes each micro-batch
 with ``foreachBatch`` and writes to keyed, append-only tables:
 
-* a batch is resolved to one row per key, and keys already stored (looked up
-  only in the tick-date partitions the batch touches) are skipped, so a batch
-  replayed after a failure or restart appends nothing twice;
+* a batch is resolved to one row per key and appended unless the store (looked
+  up only in the tick-date partitions the batch touches) has that key from the
+  same or an earlier source row, so a batch replayed after a failure or restart
+  appends nothing twice. An earlier source row that lands late is appended too,
+  and readers take the earliest per key (``stored_ticks``);
 * the stream's offsets live in its checkpoint folder, so a stopped job
   resumes where it left off;
-* published tables carry the ``batch_id`` that wrote each row; readers take
-  the newest batch per key, so a reader never sees a half-written batch.
+* published tables carry the batch and the attempt that wrote each row; readers
+  take the newest per key, so a half-written or replayed batch is never seen
+  twice. What a batch publishes depends on its own rows, not on what it
+  appended, so a replay completes what a crash cut short.
 
 The stored ticks are the only state carried between batches; late and
 repeated rows are resolved against them, so nothing valid is dropped however
@@ -18,6 +22,7 @@ late it arrives, and the state lookups stay bounded to the touched dates.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +35,7 @@ from tickframe.plans.evaluation import signal_columns
 from tickframe.plans.features import features_from_ticks
 from tickframe.plans.market import LATEST_COLUMNS
 from tickframe.schemas import TABLE_SCHEMAS
-from tickframe.session import fresh_dir, materialize
+from tickframe.session import fresh_dir
 from tickframe.sources.frames import parse_ticks
 
 TICK_KEY = ["symbol", "fetched_at"]
@@ -42,14 +47,16 @@ def table_stream(spark: SparkSession, folder: str, name: str, file_glob: str | N
                  files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a file stream with its declared schema.
 
-    ``folder`` holds the table's files; ``file_glob`` picks them (default
-    ``<name>.parquet``, the layout of a table folder with one file per table).
+    By default the table is ``<folder>/<name>.parquet``, one file or a folder of part
+    files; with ``file_glob``, it is the files of ``folder`` that match.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-                   .option("pathGlobFilter", file_glob or f"{name}.parquet"))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(folder)
+    # A file stream takes a single file only by a pattern; this one matches just the table's name.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None],
@@ -71,11 +78,11 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_absent(batch: DataFrame, store: str, keys: Sequence[str], order: Sequence[str],
-                  time_col: str = "fetched_at") -> DataFrame:
-    """Append the batch's rows whose key is not stored yet; returns the appended rows.
+                  time_col: str = "fetched_at") -> None:
+    """Append the first row in ``order`` of each of the batch's keys, unless the store has
+    that key from the same or an earlier row.
 
-    Repeats inside the batch keep the first row in ``order``. Stored keys are
-    read only from the tick-date partitions that the batch touches.
+    Stored keys are read only from the tick-date partitions that the batch touches.
     """
     spark = batch.sparkSession
     first = first_per_key(batch, list(keys), list(order)).withColumn(
@@ -84,20 +91,34 @@ def append_absent(batch: DataFrame, store: str, keys: Sequence[str], order: Sequ
     stored = read_or_none(spark, store)
     fresh = first
     if stored is not None and dates:
-        known = stored.where(F.col("tick_date").isin(dates)).select(*keys)
-        fresh = first.join(known, list(keys), "left_anti")
-    # Fixed before the write: read again afterwards, the anti join would see its own rows.
-    fresh = materialize(fresh)
+        known = (stored.where(F.col("tick_date").isin(dates)).groupBy(*keys)
+                       .agg(F.min(F.struct(*order)).alias("_known")))
+        fresh = first.join(known, list(keys), "left").where(
+            F.col("_known").isNull() | (F.struct(*order) < F.col("_known"))).drop("_known")
     if dates:
         fresh.write.mode("append").partitionBy("tick_date").parquet(store)
     first.unpersist()
-    return fresh
+
+
+def stored_ticks(spark: SparkSession, store: str, order: str) -> DataFrame:
+    """The stored row of every (symbol, fetched_at) with the lowest ``order``; empty before the first batch."""
+    rows = read_or_none(spark, store)
+    if rows is None:
+        return spark.createDataFrame([], TABLE_SCHEMAS["market_ticks"])
+    return first_per_key(rows.drop("tick_date"), TICK_KEY, [order])
+
+
+def publish(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Append a batch's version of its rows to a published table."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .withColumn("attempt", F.lit(time.time_ns()).cast("long"))
+         .write.mode("append").parquet(table))
 
 
 def newest_batch_rows(table: DataFrame, key: str = "symbol") -> DataFrame:
-    """Rows written by the newest batch of each key."""
-    newest = table.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return table.join(newest, [key, "batch_id"], "left_semi")
+    """Rows written by the newest attempt of the newest batch of each key."""
+    newest = table.groupBy(key).agg(F.max(F.struct("batch_id", "attempt")).alias("_v")).select(key, "_v.*")
+    return table.join(newest, [key, "batch_id", "attempt"], "left_semi")
 
 
 # ----------------------------------------------------------------- ingestion
@@ -118,21 +139,24 @@ def tick_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Landed ticker frames, read as a stream, loaded into a deduplicated tick table."""
     out_dir = out_dir or fresh_dir(spark, "tick-ingest")
     store = start_tick_ingest(table_stream(spark, tables_dir, "ticker_frames"), out_dir)
-    return spark.read.parquet(store).select(*STREAM_TICK_COLUMNS)
+    if read_or_none(spark, store) is None:
+        return parse_ticks(spark.createDataFrame([], TABLE_SCHEMAS["ticker_frames"])).withColumn(
+            "last_updated", F.col("fetched_at")).select(*STREAM_TICK_COLUMNS)
+    return stored_ticks(spark, store, "msg_id").select(*STREAM_TICK_COLUMNS)
 
 
 def start_tick_dedup(ticks: DataFrame, out_dir: str,
-                     on_batch: Callable[[DataFrame, DataFrame, int], None] | None = None) -> str:
+                     on_batch: Callable[[DataFrame, int], None] | None = None) -> str:
     """Keep one stored tick per (symbol, fetched_at), the lowest ``seq``, in ``out_dir/ticks``.
 
-    ``on_batch(appended, batch, batch_id)`` runs after each batch is stored.
+    ``on_batch(batch, batch_id)`` runs after each batch is stored, and again if it is replayed.
     """
     store = f"{out_dir}/ticks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        appended = append_absent(batch, store, TICK_KEY, ["seq"])
+        append_absent(batch, store, TICK_KEY, ["seq"])
         if on_batch is not None:
-            on_batch(appended, batch, batch_id)
+            on_batch(batch, batch_id)
 
     run_until_caught_up(ticks, handle, f"{out_dir}/checkpoint")
     return store
@@ -142,8 +166,8 @@ def tick_stream_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None
     """The stored ticks, read as a stream, kept to one row per symbol and tick time."""
     out_dir = out_dir or fresh_dir(spark, "tick-dedup")
     store = start_tick_dedup(table_stream(spark, tables_dir, "market_ticks"), out_dir)
-    return spark.read.parquet(store).select("seq", "symbol", "fetched_at", "current_price",
-                                            "total_volume")
+    return stored_ticks(spark, store, "seq").select("seq", "symbol", "fetched_at", "current_price",
+                                                    "total_volume")
 
 
 # -------------------------------------------------------------- latest prices
@@ -160,8 +184,7 @@ def start_latest_prices(ticks: DataFrame, out_dir: str) -> str:
         F.max_by(F.struct(*others), F.struct(F.col("fetched_at"), -F.col("seq"))).alias("_r"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("symbol", "_r.*").withColumn("batch_id", F.lit(batch_id).cast("long"))
-              .write.mode("append").parquet(table))
+        publish(batch.select("symbol", "_r.*"), table, batch_id)
 
     run_until_caught_up(latest, handle, f"{out_dir}/checkpoint", output_mode="update")
     return table
@@ -172,7 +195,10 @@ def stream_latest_prices(spark: SparkSession, tables_dir: str,
     """Every symbol's newest tick, kept current as the stored ticks stream in."""
     out_dir = out_dir or fresh_dir(spark, "latest-prices")
     table = start_latest_prices(table_stream(spark, tables_dir, "market_ticks"), out_dir)
-    return newest_batch_rows(spark.read.parquet(table)).select(*LATEST_COLUMNS)
+    rows = read_or_none(spark, table)
+    if rows is None:
+        return spark.createDataFrame([], TABLE_SCHEMAS["market_ticks"]).select(*LATEST_COLUMNS)
+    return newest_batch_rows(rows).select(*LATEST_COLUMNS)
 
 
 # ------------------------------------------------------------------ features
@@ -192,15 +218,12 @@ def start_features(ticks: DataFrame, out_dir: str) -> str:
     table = f"{out_dir}/features"
     store = f"{out_dir}/ticks"
 
-    def recompute(appended: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = appended.select("symbol").distinct()
+    def recompute(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select("symbol").distinct()
         if touched.isEmpty():
             return
-        stored = spark.read.parquet(store).join(touched, "symbol", "left_semi")
-        rows = features_from_ticks(stored)
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-             .write.mode("append").parquet(table))
+        stored = stored_ticks(batch.sparkSession, store, "seq").join(touched, "symbol", "left_semi")
+        publish(features_from_ticks(stored), table, batch_id)
 
     start_tick_dedup(ticks, out_dir, recompute)
     return table
@@ -212,8 +235,8 @@ def stream_features(spark: SparkSession, tables_dir: str, out_dir: str | None =
     table = start_features(table_stream(spark, tables_dir, "market_ticks"), out_dir)
     rows = read_or_none(spark, table)
     if rows is None:
-        return spark.createDataFrame([], "symbol STRING").select(*[F.lit(None).alias(c) for c in
-                                                                   STREAM_FEATURE_COLUMNS])
+        return features_from_ticks(spark.createDataFrame([], TABLE_SCHEMAS["market_ticks"])).select(
+            *STREAM_FEATURE_COLUMNS)
     return newest_batch_rows(rows).select(*STREAM_FEATURE_COLUMNS)
 
 
@@ -230,21 +253,18 @@ def start_signals(ticks: DataFrame, out_dir: str, model_root: str, horizon: int
     table = f"{out_dir}/signals"
     store = f"{out_dir}/ticks"
 
-    def signal(appended: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        touched = appended.select("symbol").distinct()
+    def signal(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select("symbol").distinct()
         if touched.isEmpty():
             return
-        stored = spark.read.parquet(store).join(touched, "symbol", "left_semi")
+        stored = stored_ticks(spark, store, "seq").join(touched, "symbol", "left_semi")
         newest = newest_feature_rows(features_from_ticks(stored))
         scored = score_loaded(models, stats, newest, ["symbol"])
         prices = stored.where(F.col("current_price").isNotNull()).groupBy("symbol").agg(
             F.max_by("current_price", F.struct(F.col("fetched_at"), -F.col("seq"))).alias("price"))
-        (scored.join(prices, "symbol")
-               .select("symbol", *signal_columns(F.col("prob_up"), F.col("price")),
-                       F.lit(horizon).cast("int").alias("horizon"),
-                       F.current_timestamp().alias("predicted_at"),
-                       F.lit(batch_id).cast("long").alias("batch_id"))
-               .write.mode("append").parquet(table))
+        publish(scored.join(prices, "symbol").select(
+            "symbol", *signal_columns(F.col("prob_up"), F.col("price")), F.lit(horizon).cast("int").alias("horizon"),
+            F.current_timestamp().alias("predicted_at")), table, batch_id)
 
     start_tick_dedup(ticks, out_dir, signal)
     return table
