@@ -76,3 +76,33 @@ def test_scores_from_stored_feature_table(spark, sf001, stored, tmp_path):
                                                            "current_price"])
     assert joined.count() == b.count() == a.count()
     assert joined.where(F.abs(F.col("prob_up") - F.col("p2")) > 1e-12).count() == 0
+
+
+def test_tree_count_stops_after_patience():
+    assert models.best_size([5, 4, 3, 4, 4, 4, 1], patience=3) == 3
+    assert models.best_size([5, 4, 3, 4, 4, 2], patience=3) == 6
+
+
+def test_search_doubles_until_patience_runs_out(monkeypatch):
+    """Losses made up for the test: they fall for 70 rounds and rise from then on."""
+    fitted = []
+
+    class Probe:
+        def __init__(self, trees):
+            self.trees = trees
+
+        def fit(self, rows):
+            fitted.append(self.trees)
+            return self
+
+        def evaluateEachIteration(self, rows):
+            return [abs(70 - k) for k in range(1, self.trees + 1)]
+
+    class Rows:
+        def isEmpty(self):
+            return False
+
+    monkeypatch.setattr(models.Boosting, "classifier", lambda self, trees: Probe(trees))
+    assert models.choose_size(Rows(), Rows(), models.Boosting(max_trees=500)) == 70
+    assert fitted == [64, 128]
+    assert models.choose_size(Rows(), Rows(), models.Boosting(max_trees=50)) == 50

@@ -59,9 +59,12 @@ def fit_partitions(rows: DataFrame, key: str) -> dict[str, int]:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Boosted-tree settings. ``max_trees`` caps the tree count chosen on validation rows;
-    ``patience`` is the number of rounds without improvement that ends the search."""
+    """Boosted-tree settings. ``patience`` is the number of rounds without improvement on
+    validation rows that ends the search for the tree count, at most ``max_trees``; the search
+    starts with ``first_trees`` and doubles them while the patience has not run out. A fit runs
+    several Spark jobs per tree, so the default ceiling is low; raise it where time allows."""
     max_trees: int = 20
+    first_trees: int = 64
     max_depth: int = 4
     learning_rate: float = 0.05
     subsample: float = 0.8
@@ -137,23 +140,30 @@ def best_size(losses: list[float], patience: int) -> int:
     return best
 
 
+def choose_size(early: DataFrame, held: DataFrame, params: Boosting) -> int:
+    """Tree count for a model of ``early`` rows with the lowest log loss on the later ``held`` rows.
+
+    Rows too few to be divided give ``first_trees``.
+    """
+    size = min(params.first_trees, params.max_trees)
+    if held.isEmpty() or early.isEmpty():
+        return size
+    while True:
+        best = best_size(list(params.classifier(size).fit(early).evaluateEachIteration(held)), params.patience)
+        if best + params.patience <= size or size == params.max_trees:
+            return best
+        size = min(2 * size, params.max_trees)
+
+
 def fit_symbol(rows: DataFrame, symbol: str, params: Boosting, partitions: int = 1) -> SymbolModel:
     """Fit a symbol's model with its tree count chosen on the last fold's validation rows.
 
-    A probe of ``max_trees`` trees is fitted on the training rows before that
-    fold; its log loss after every tree on the fold's validation rows gives
-    the best size (stopping after ``patience`` rounds without improvement).
-    The model is then refitted on every training row with that many trees.
-    A symbol too short for folds uses ``max_trees``.
+    The count comes from models of the training rows before that fold; the
+    model is then refitted on every training row with that many trees.
     """
     train = (rows.where((F.col("symbol") == symbol) & (F.col("split") == "train"))
                  .select("features", "label", "weight", "is_validation").coalesce(partitions))
-    early = train.where(~F.col("is_validation"))
-    held = train.where("is_validation")
-    trees = params.max_trees
-    if held.limit(1).count() > 0 and early.limit(1).count() > 0:
-        probe = params.classifier(params.max_trees).fit(early)
-        trees = best_size(list(probe.evaluateEachIteration(held)), params.patience)
+    trees = choose_size(train.where(~F.col("is_validation")), train.where("is_validation"), params)
     model = params.classifier(trees).fit(train)
     return SymbolModel(symbol, model, trees)
 
@@ -430,10 +440,7 @@ def pooled_direction_model(spark: SparkSession, tables_dir: str,
                                       .otherwise(F.lit(1.0))).persist()
     train_all = rows.where(F.col("split") == "train").select(
         "features", "label", "weight", "is_validation")
-    probe = params.classifier(params.max_trees).fit(
-        train_all.where(~F.col("is_validation")))
-    trees = best_size(list(probe.evaluateEachIteration(train_all.where("is_validation"))),
-                      params.patience)
+    trees = choose_size(train_all.where(~F.col("is_validation")), train_all.where("is_validation"), params)
     model = params.classifier(trees).fit(train_all)
     tested = prob_up(model.transform(rows.where(F.col("split") == "test"))).select(
         "symbol", "target", "prob_up")
