@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tickframe.operators import boosting
 from tickframe.plans import models
 from tickframe.schemas import FEATURE_COLUMNS
 
@@ -12,16 +14,17 @@ from tickframe.schemas import FEATURE_COLUMNS
 @pytest.fixture(scope="module")
 def stored(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    params = models.Boosting(max_trees=3, cv_trees=2)
+    params = models.Boosting(max_trees=40)
     report = models.model_store(spark, sf001, root=root, params=params)
     return root, report
 
 
-def test_reloaded_models_reproduce_scores(stored):
+def test_reloaded_models_reproduce_scores(spark, stored):
     _, report = stored
     rows = report.collect()
     assert rows and all(r.reload_matches for r in rows)
-    assert all(r.folder.endswith("/" + r.symbol.upper()) for r in rows)
+    root = stored[0]
+    assert all(models.load_model(spark, root, r.symbol.lower()).count() == 1 for r in rows[:2])
 
 
 def test_loading_a_missing_symbol_fails(spark, stored):
@@ -79,30 +82,85 @@ def test_scores_from_stored_feature_table(spark, sf001, stored, tmp_path):
 
 
 def test_tree_count_stops_after_patience():
-    assert models.best_size([5, 4, 3, 4, 4, 4, 1], patience=3) == 3
-    assert models.best_size([5, 4, 3, 4, 4, 2], patience=3) == 6
+    assert boosting.best_size([5, 4, 3, 4, 4, 4, 1], patience=3) == 3
+    assert boosting.best_size([5, 4, 3, 4, 4, 2], patience=3) == 6
 
 
-def test_search_doubles_until_patience_runs_out(monkeypatch):
+def test_search_reads_no_further_than_patience():
     """Losses made up for the test: they fall for 70 rounds and rise from then on."""
-    fitted = []
-
-    class Probe:
-        def __init__(self, trees):
-            self.trees = trees
-
-        def fit(self, rows):
-            fitted.append(self.trees)
-            return self
-
-        def evaluateEachIteration(self, rows):
-            return [abs(70 - k) for k in range(1, self.trees + 1)]
-
-    class Rows:
-        def isEmpty(self):
-            return False
-
-    monkeypatch.setattr(models.Boosting, "classifier", lambda self, trees: Probe(trees))
-    assert models.choose_size(Rows(), Rows(), models.Boosting(max_trees=500)) == 70
-    assert fitted == [64, 128]
-    assert models.choose_size(Rows(), Rows(), models.Boosting(max_trees=50)) == 50
+    read = []
+    losses = (read.append(k) or abs(70 - k) for k in range(1, 501))
+    settings = boosting.Boosting()
+    assert settings.max_trees == 500
+    assert boosting.best_size(losses, settings.patience) == 70
+    assert len(read) == 100
+
+
+def labelled_groups(spark, n=600):
+    """Made-up groups: in A the label follows the first feature, in B it is a coin toss, C has one row."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for group, size in (("A", n), ("B", n), ("C", 1)):
+        for k in range(size):
+            x = rng.normal(size=3).tolist()
+            target = int(x[0] > 0.2) if group == "A" else int(rng.random() < 0.5)
+            rows.append((group, k, x, target, 1.0, k >= size - size // 6, size))
+    return spark.createDataFrame(rows, "g STRING, seq LONG, x ARRAY<DOUBLE>, target INT, weight DOUBLE, "
+                                       "held BOOLEAN, n_fit LONG")
+
+
+def test_trees_learn_the_group_that_can_be_learned(spark):
+    rows = labelled_groups(spark)
+    fitted = boosting.fit_groups(rows, "g").cache()
+    size = {r.g: r.best_iteration for r in fitted.collect()}
+    assert size["A"] > 30 and size["B"] < size["A"] and size["C"] == 1
+    scored = rows.join(fitted, "g").select("g", "target", boosting.probability(F.col("trees"), F.col("x")).alias("p"))
+    right = {r.g: r.share for r in scored.groupBy("g").agg(
+        F.avg(((F.col("p") > 0.5).cast("int") == F.col("target")).cast("int")).alias("share")).collect()}
+    assert right["A"] > 0.97
+
+
+def test_column_scores_equal_the_fit(spark):
+    """The column expression walks the trees to the same leaves as the fit did."""
+    rows = labelled_groups(spark).where("g = 'A'")
+    part = rows.toPandas()
+    x, label = np.stack(part["x"]), part["target"].to_numpy(float)
+    params = boosting.Boosting(patience=5)
+    model = boosting.fit_groups(rows, "g", params)
+    scored = rows.join(model, "g").select("seq", "best_iteration",
+                                          boosting.probability(F.col("trees"), F.col("x")).alias("p")).toPandas()
+    rounds = boosting.boosted(x, label, np.ones(len(x)), np.zeros(len(x), bool), params)
+    margin = np.zeros(len(x))
+    for _, (tree, _, _) in zip(range(scored["best_iteration"][0]), rounds):
+        for row, values in enumerate(x):
+            node = 0
+            while node < len(tree["feature"]):
+                node = 2 * node + 1 + int(values[tree["feature"][node]] > tree["threshold"][node])
+            margin[row] += tree["leaf"][node - len(tree["feature"])]
+    assert np.allclose(scored.sort_values("seq")["p"], 1 / (1 + np.exp(-margin)))
+
+
+def test_large_groups_are_fitted_on_a_sample(spark):
+    rows = labelled_groups(spark)
+    model = boosting.fit_groups(rows.where("g = 'A'"), "g", boosting.Boosting(max_rows=200)).first()
+    assert model.best_iteration > 1
+
+
+def test_cross_validation_and_pooled_model(spark, sf001):
+    folds = models.cross_validate_models(spark, sf001).collect()
+    assert folds and all(0 <= r.n_folds <= 5 and 0 <= r.cv_auc_mean <= 1 for r in folds)
+    pooled = {r.symbol: r for r in models.pooled_direction_model(spark, sf001).collect()}
+    assert pooled["ALL"].n_test == sum(r.n_test for s, r in pooled.items() if s != "ALL")
+    assert 0.5 < pooled["ALL"].test_auc <= 1
+
+
+def test_chosen_symbols_leave_other_models_alone(spark, sf001, stored):
+    root, _ = stored
+    before = {r.symbol: r for r in models.stored_models(spark, root).collect()}
+    rows = {r.symbol: r for r in models.train_chosen_symbols(
+        spark, sf001, ["kvx", "KVX", "no-such"], root=root, params=models.Boosting(max_trees=5)).collect()}
+    after = {r.symbol: r for r in models.stored_models(spark, root).collect()}
+    assert set(rows) == {"KVX", "NO-SUCH"}
+    assert rows["NO-SUCH"].n_train == 0 and rows["NO-SUCH"].signal is None and rows["KVX"].signal
+    assert after["KVX"].best_iteration <= 5 < before["KVX"].best_iteration
+    assert {s: r for s, r in after.items() if s != "KVX"} == {s: r for s, r in before.items() if s != "KVX"}

@@ -3,8 +3,8 @@
 The exact ROC AUC (ties count half) needs, for every positive, the number of
 negatives scored below it. Rows are first reduced to one row per
 (group, score) with positive and negative counts, a map-side combined
-aggregate; the running count of negatives then runs over distinct scores
-only, never over the rows of a group.
+aggregate. The running count of negatives then runs over narrow ranges of
+scores, on top of a running count over the ranges, so no task sorts a whole group.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Ranges that scores between 0 and 1 are divided into.
+SCORE_RANGES = 10_000
+
+
 def auc_by_group(df: DataFrame, keys: Sequence[str], score: str = "prob_up",
                  label: str = "target") -> DataFrame:
     """``keys, n_pos, n_neg, auc`` with the exact AUC; null when a class is missing."""
@@ -22,8 +26,13 @@ def auc_by_group(df: DataFrame, keys: Sequence[str], score: str = "prob_up",
     counts = df.groupBy(*keys, score).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("_neg"))
-    below = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    counts = counts.withColumn("_range", F.floor(F.col(score) * SCORE_RANGES))
+    lower = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_neg").alias("_n")).select(
+        *keys, "_range", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_before"))
+    below = Window.partitionBy(*keys, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (counts.withColumn("_in", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+                    .join(ranges, [*keys, "_range"]).withColumn("_below", F.col("_before") + F.col("_in")))
     wins = F.col("_pos") * (F.col("_below").cast("double") + 0.5 * F.col("_neg"))
     out = ranked.groupBy(*keys).agg(
         F.sum("_pos").cast("long").alias("n_pos"),

@@ -50,13 +50,13 @@ def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
         "symbol", "fetched_at", "i", "n", "split")
 
 
-def balance(train: DataFrame) -> DataFrame:
-    """Up and down label shares per symbol and the positive-class weight."""
-    out = train.groupBy("symbol").agg(
+def balance(train: DataFrame, key: str = "symbol") -> DataFrame:
+    """Up and down label shares per key and the positive-class weight."""
+    out = train.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.when(F.col("target") == 1, 1).otherwise(0)).cast("long").alias("n_up"))
     return out.select(
-        "symbol", "n_rows", "n_up", (F.col("n_rows") - F.col("n_up")).alias("n_down"),
+        key, "n_rows", "n_up", (F.col("n_rows") - F.col("n_up")).alias("n_down"),
         (100.0 * F.col("n_up") / F.col("n_rows")).alias("pct_up"),
         (100.0 * (F.col("n_rows") - F.col("n_up")) / F.col("n_rows")).alias("pct_down"),
         round_half_even((F.col("n_rows") - F.col("n_up"))
@@ -69,32 +69,26 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scaling(train: DataFrame, key: str = "symbol") -> DataFrame:
-    """``key, feature, ordinal, mean, scale`` learned from ``train`` (population deviation)."""
-    stats = train.groupBy(key).agg(
-        *[F.avg(c).alias(f"m_{c}") for c in FEATURE_COLUMNS],
-        *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURE_COLUMNS])
-    long = F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(k + 1).alias("ordinal"),
-                              F.col(f"m_{c}").alias("mean"), F.col(f"s_{c}").alias("std"))
-                     for k, c in enumerate(FEATURE_COLUMNS)])
-    rows = stats.select(key, F.explode(long).alias("_s")).select(key, "_s.*")
-    return rows.select(key, "feature", "ordinal", "mean",
-                       F.when(F.col("std") == 0, 1.0).otherwise(F.col("std")).alias("scale"))
+    """``key, mean, scale``: arrays over the features, learned from ``train`` (population deviation)."""
+    def scale(c: str) -> Column:
+        deviation = F.stddev_pop(c)
+        return F.when(deviation == 0, 1.0).otherwise(deviation)
+    return train.groupBy(key).agg(F.array(*[F.avg(c) for c in FEATURE_COLUMNS]).alias("mean"),
+                                  F.array(*[scale(c) for c in FEATURE_COLUMNS]).alias("scale"))
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-symbol scaling statistics of the 25 features from training rows only."""
-    return scaling(train_rows(feature_matrix(spark, tables_dir)))
-
-
-def scaled(rows: DataFrame, stats: DataFrame, key: str = "symbol") -> DataFrame:
-    """``rows`` with each feature replaced by ``(x - mean) / scale`` of its key's statistics."""
-    wide = stats.groupBy(key).agg(
-        *[F.first(F.when(F.col("feature") == c, F.struct("mean", "scale")), ignorenulls=True)
-           .alias(f"_z_{c}") for c in FEATURE_COLUMNS])
-    joined = rows.join(wide, key)
-    return joined.withColumns({
-        c: (F.col(c) - F.col(f"_z_{c}.mean")) / F.col(f"_z_{c}.scale") for c in FEATURE_COLUMNS
-    }).drop(*[f"_z_{c}" for c in FEATURE_COLUMNS])
+    rows = F.arrays_zip(F.array(*[F.lit(c) for c in FEATURE_COLUMNS]).alias("feature"), "mean", "scale")
+    return (scaling(train_rows(feature_matrix(spark, tables_dir)))
+            .select("symbol", F.posexplode(rows).alias("_k", "_s"))
+            .select("symbol", F.col("_s")["feature"].alias("feature"), (F.col("_k") + 1).alias("ordinal"),
+                    "_s.mean", "_s.scale"))
+
+
+def scaled_features() -> Column:
+    """The features of a row as an array, scaled by its columns ``mean`` and ``scale``."""
+    return F.array(*[(F.col(c) - F.col("mean")[k]) / F.col("scale")[k] for k, c in enumerate(FEATURE_COLUMNS)])
 
 
 def fold_rows(train: DataFrame, folds: int = FOLDS,

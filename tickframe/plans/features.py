@@ -21,20 +21,22 @@ TICK_COLUMNS = ["seq", "symbol", "fetched_at", "current_price", "total_volume",
                 "price_change_pct", "high_24h", "low_24h"]
 
 
-def load_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The deduplicated, priced tick series of every symbol, with ``i`` and ``n``."""
+def load_series(spark: SparkSession, tables_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """The deduplicated, priced tick series of every (or every named) symbol, with ``i`` and ``n``."""
     ticks = read_table(spark, tables_dir, "market_ticks", TICK_COLUMNS)
+    if symbols is not None:
+        ticks = ticks.where(F.col("symbol").isin(symbols))
     return materialize(price_series(ticks))
 
 
 def indicator_table(spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_HORIZON,
-                    shared: bool = True) -> DataFrame:
+                    shared: bool = True, symbols: list[str] | None = None) -> DataFrame:
     """Every series row with all indicators (warm-up rows included).
 
     ``shared``: the result feeds several branches, so it is computed once into
     the checkpoint folder; a single projection of it needs no copy.
     """
-    table = add_indicators(load_series(spark, tables_dir), horizon=horizon)
+    table = add_indicators(load_series(spark, tables_dir, symbols), horizon=horizon)
     return materialize(table) if shared else table
 
 
@@ -48,9 +50,12 @@ FEATURE_MATRIX_COLUMNS = (["symbol", "fetched_at", "seq", "current_price", "high
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_HORIZON,
-                   min_rows: int = MIN_SERIES_ROWS) -> DataFrame:
-    """Model-ready rows: 25 indicators, label and label flag, complete rows only."""
-    rows = feature_rows(indicator_table(spark, tables_dir, horizon), min_rows)
+                   min_rows: int = MIN_SERIES_ROWS, symbols: list[str] | None = None) -> DataFrame:
+    """Model-ready rows: 25 indicators, label and label flag, complete rows only.
+
+    ``symbols`` restricts the work, from the tick scan on, to the series of these symbols.
+    """
+    rows = feature_rows(indicator_table(spark, tables_dir, horizon, symbols=symbols), min_rows)
     return rows.select(*FEATURE_MATRIX_COLUMNS)
 
 
@@ -78,11 +83,13 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FEATURE_MATRIX_COLUMNS)
 
 
-def features_for(spark: SparkSession, tables_dir: str, features_path: str | None = None) -> DataFrame:
+def features_for(spark: SparkSession, tables_dir: str, features_path: str | None = None,
+                 symbols: list[str] | None = None) -> DataFrame:
     """The stored feature table at ``features_path`` if given, else the one computed from the ticks."""
     if features_path:
-        return read_feature_table(spark, features_path)
-    return feature_matrix(spark, tables_dir)
+        stored = read_feature_table(spark, features_path)
+        return stored if symbols is None else stored.where(F.col("symbol").isin(symbols))
+    return feature_matrix(spark, tables_dir, symbols=symbols)
 
 
 def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:

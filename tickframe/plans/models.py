@@ -1,293 +1,135 @@
-"""Price-direction models: per-symbol and pooled boosted trees on MLlib.
+"""Price-direction models: boosted trees per symbol, or one for all symbols.
 
-Training rows come from the time-ordered split of the feature matrix; each
-symbol's features are standardized with statistics of its own training rows
-and positives are weighted by its class balance. A symbol's model is an
-MLlib ``GBTClassifier``:
+Training rows come from the time-ordered split of the feature matrix. A model sees features
+scaled with the statistics of its own training rows, and positives weighted by its own class
+balance. The tree count is the one with the lowest log loss on the last expanding fold's
+validation rows. All symbols are fitted in one Spark job and scored in another.
 
-* the tree count is chosen on the last expanding fold's validation rows: a
-  probe's log loss after every tree (``evaluateEachIteration``), stopping
-  after 30 rounds without improvement; the model is then refitted on all
-  training rows with that many trees;
-* the hold-out AUC is the exact AUC on the symbol's test rows.
-
-Each fit is a distributed job; the driver only loops over symbols (a few
-fits run concurrently from a thread pool). For universes with very many
-symbols, ``pooled_direction_model`` fits one model over all of them.
-
-Models and scaling statistics are saved under ``<root>/<SYMBOL>/``; loading
-a symbol fails when either part is missing.
+Models are rows: ``symbol, best_iteration, gain, trees, mean, scale``. A model folder holds them
+in two tables, ``trees`` and ``scaling``, by upper-cased symbol. Saving adds rows; the newest save
+of a symbol counts, so other symbols' models are never touched.
 """
 
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+import time
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickframe.operators.boosting import Boosting, fit_groups, probability
 from tickframe.operators.metrics import auc_by_group
-from tickframe.plans.evaluation import (FOLDS, TRAIN_SHARE, balance, fold_rows, scaled, scaling,
-                                        signal_columns, split_rows)
+from tickframe.plans.evaluation import (FOLDS, balance, fold_rows, scaled_features, scaling, signal_columns,
+                                        split_rows)
 from tickframe.plans.features import feature_matrix, features_for
-from tickframe.plans.market import as_of_column, latest_prices
+from tickframe.plans.market import CHART_AS_OF, as_of_column, distinct_symbols, latest_prices
 from tickframe.schemas import FEATURE_COLUMNS
-from tickframe.session import fresh_dir
+from tickframe.session import fresh_dir, materialize
 from tickframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 TOP_FEATURES = 10
 DEFAULT_HORIZON = 5
-# Training rows per partition of one fit. A fit runs several small jobs per
-# tree; a small symbol in one partition keeps each job to one task, so
-# concurrent fits share the cores instead of queueing many tiny tasks.
-ROWS_PER_FIT_PARTITION = 200_000
-
-
-def fit_partitions(rows: DataFrame, key: str) -> dict[str, int]:
-    """Partitions to use for each key's fit, from its row count (one row per key fetched)."""
-    counts = rows.groupBy(key).count().collect()
-    return {r[key]: max(1, -(-r["count"] // ROWS_PER_FIT_PARTITION)) for r in counts}
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Boosted-tree settings. ``patience`` is the number of rounds without improvement on
-    validation rows that ends the search for the tree count, at most ``max_trees``; the search
-    starts with ``first_trees`` and doubles them while the patience has not run out. A fit runs
-    several Spark jobs per tree, so the default ceiling is low; raise it where time allows."""
-    max_trees: int = 20
-    first_trees: int = 64
-    max_depth: int = 4
-    learning_rate: float = 0.05
-    subsample: float = 0.8
-    feature_fraction: float = 0.8
-    cv_trees: int = 10
-    patience: int = 30
-    seed: int = 42
-    parallel_fits: int = 8
-
-    def classifier(self, trees: int) -> GBTClassifier:
-        """A class-weighted classifier of ``trees`` trees."""
-        return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                             maxIter=trees, maxDepth=self.max_depth, stepSize=self.learning_rate,
-                             subsamplingRate=self.subsample,
-                             featureSubsetStrategy=str(self.feature_fraction), seed=self.seed,
-                             lossType="logistic")
-
-
-def assemble(rows: DataFrame) -> DataFrame:
-    """Add the ``features`` vector of the 25 feature columns, in model order."""
-    return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(rows)
-
-
-def prob_up(scored: DataFrame) -> DataFrame:
-    """Replace MLlib's probability vector by the up-probability ``prob_up``."""
-    return scored.withColumn("prob_up", vector_to_array("probability")[1]).drop(
-        "features", "rawPrediction", "probability", "prediction")
-
-
-def model_rows(features: DataFrame, key: str = "symbol") -> DataFrame:
-    """Labelled rows with scaled features, vector, label, class weight and validation flag.
-
-    Training statistics and class weights come from each key's training rows
-    only; the validation flag marks the last expanding fold's validation rows.
-    """
-    return model_inputs(features, key)[0]
+MODEL_PARTS = {"trees": ["best_iteration", "gain", "trees"], "scaling": ["mean", "scale"]}
+SIGNAL_COLUMNS = ["symbol", "price", "signal", "prob_up", "prob_down", "confidence", "horizon", "predicted_at"]
 
 
-def model_inputs(features: DataFrame, key: str = "symbol") -> tuple[DataFrame, DataFrame]:
-    """``model_rows`` and the scaling statistics they were scaled with."""
-    split = split_rows(features)
-    train = split.where(F.col("split") == "train")
-    stats = scaling(train, key)
-    weights = balance(train).select(key, "pos_weight")
-    m = F.floor(F.lit(TRAIN_SHARE) * F.col("n"))
-    t = F.floor(m / (FOLDS + 1))
-    rows = (scaled(split, stats, key).join(weights, key)
-            .withColumn("label", F.col("target").cast("double"))
-            .withColumn("weight", F.when(F.col("target") == 1, F.col("pos_weight"))
-                                   .otherwise(F.lit(1.0)))
-            .withColumn("is_validation", (F.col("split") == "train") & (t > 0) & (F.col("i") >= m - t)))
-    return assemble(rows), stats
-
-
-@dataclass
-class SymbolModel:
-    symbol: str
-    model: GBTClassificationModel
-    best_iteration: int
-
-
-def best_size(losses: list[float], patience: int) -> int:
-    """Tree count with the lowest validation loss, scanning until ``patience`` rounds
-    pass without improvement."""
-    best, best_loss, since = 1, float("inf"), 0
-    for k, loss in enumerate(losses, start=1):
-        if loss < best_loss:
-            best, best_loss, since = k, loss, 0
-        else:
-            since += 1
-            if since >= patience:
-                break
-    return best
-
-
-def choose_size(early: DataFrame, held: DataFrame, params: Boosting) -> int:
-    """Tree count for a model of ``early`` rows with the lowest log loss on the later ``held`` rows.
-
-    Rows too few to be divided give ``first_trees``.
+# ---------------------------------------------------------------------- fits
+
+def training_inputs(train: DataFrame, key: str = "symbol") -> tuple[DataFrame, DataFrame]:
+    """Rows as ``fit_groups`` takes them, and each key's scaling statistics.
+
+    ``train`` numbers each key's rows from 0 in ``i``; the last of them, as many as an expanding
+    fold validates, choose the tree count.
     """
-    size = min(params.first_trees, params.max_trees)
-    if held.isEmpty() or early.isEmpty():
-        return size
-    while True:
-        best = best_size(list(params.classifier(size).fit(early).evaluateEachIteration(held)), params.patience)
-        if best + params.patience <= size or size == params.max_trees:
-            return best
-        size = min(2 * size, params.max_trees)
+    stats = materialize(scaling(train, key).join(balance(train, key), key))
+    held = F.col("i") >= F.col("n_rows") - F.floor(F.col("n_rows") / (FOLDS + 1))
+    rows = train.join(stats, key).select(
+        key, "seq", "target", scaled_features().alias("x"), held.alias("held"), F.col("n_rows").alias("n_fit"),
+        F.when(F.col("target") == 1, F.col("pos_weight")).otherwise(1.0).alias("weight"))
+    return rows, stats.select(key, "mean", "scale")
 
 
-def fit_symbol(rows: DataFrame, symbol: str, params: Boosting, partitions: int = 1) -> SymbolModel:
-    """Fit a symbol's model with its tree count chosen on the last fold's validation rows.
+def fit_models(train: DataFrame, key: str = "symbol", params: Boosting = Boosting()) -> DataFrame:
+    """One model per key of ``train``, computed once."""
+    rows, stats = training_inputs(train, key)
+    return materialize(fit_groups(rows, key, params).join(stats, key))
 
-    The count comes from models of the training rows before that fold; the
-    model is then refitted on every training row with that many trees.
-    """
-    train = (rows.where((F.col("symbol") == symbol) & (F.col("split") == "train"))
-                 .select("features", "label", "weight", "is_validation").coalesce(partitions))
-    trees = choose_size(train.where(~F.col("is_validation")), train.where("is_validation"), params)
-    model = params.classifier(trees).fit(train)
-    return SymbolModel(symbol, model, trees)
-
-
-def fit_all(rows: DataFrame, params: Boosting) -> list[SymbolModel]:
-    sizes = fit_partitions(rows.where(F.col("split") == "train"), "symbol")
-    with ThreadPoolExecutor(max_workers=params.parallel_fits) as pool:
-        return list(pool.map(lambda s: fit_symbol(rows, s, params, sizes[s]), sorted(sizes)))
-
-
-def score_with(models: list[SymbolModel], rows: DataFrame, keep: list[str]) -> DataFrame | None:
-    """Each symbol's rows scored by its own model; ``keep`` columns plus ``prob_up``."""
-    parts = [prob_up(m.model.transform(rows.where(F.col("symbol") == m.symbol))).select(
-        *keep, "prob_up") for m in models]
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-# ------------------------------------------------------------------ storage
-
-def save_models(models: list[SymbolModel], stats: DataFrame, root: str) -> None:
-    """Save every model and its scaling statistics under ``root/<SYMBOL>/``, replacing old ones."""
-    for m in models:
-        folder = f"{root}/{m.symbol.upper()}"
-        m.model.write().overwrite().save(f"{folder}/model")
-        (stats.where(F.upper(F.col("symbol")) == m.symbol.upper())
-              .withColumn("best_iteration", F.lit(m.best_iteration))
-              .coalesce(1).write.mode("overwrite").parquet(f"{folder}/scaling"))
-
-
-def load_model(spark: SparkSession, root: str, symbol: str) -> tuple[GBTClassificationModel,
-                                                                        DataFrame]:
-    """A symbol's model and scaling statistics; raises if either is missing."""
-    folder = f"{root}/{symbol.upper()}"
-    try:
-        stats = spark.read.parquet(f"{folder}/scaling")
-        model = GBTClassificationModel.load(f"{folder}/model")
-    except Exception as err:
-        raise FileNotFoundError(f"no stored model for {symbol.upper()} under {root}") from err
-    return model, stats
 
+def score_rows(rows: DataFrame, models: DataFrame, keep: Sequence[str], key: str = "symbol",
+               model_of: Column | None = None) -> DataFrame:
+    """``keep`` and ``prob_up`` of the rows that have a model; ``model_of`` gives a row's model key."""
+    named = rows.withColumn("_model", F.col(key) if model_of is None else model_of)
+    fitted = models.select(F.col(key).alias("_model"), "trees", "mean", "scale")
+    return named.join(fitted, "_model").select(*keep, probability(F.col("trees"), scaled_features()).alias("prob_up"))
+
+
+def score_stored(rows: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``score_rows`` with models from a model folder, which go by upper-cased symbol."""
+    return score_rows(rows, models, keep, model_of=F.upper("symbol"))
+
+
+# ------------------------------------------------------------------- storage
+
+def save_models(models: DataFrame, root: str) -> None:
+    """Save models and their scaling statistics under ``root``; they replace older ones of their symbols."""
+    first = F.row_number().over(Window.partitionBy(F.upper("symbol")).orderBy("symbol"))
+    named = (models.withColumn("_k", first).where("_k = 1")
+                   .withColumns({"symbol": F.upper("symbol"), "saved": F.lit(time.time_ns())}))
+    # Trees go last: a save that was cut short leaves the older model in force.
+    for part in ("scaling", "trees"):
+        named.select("symbol", "saved", *MODEL_PARTS[part]).write.mode("append").parquet(f"{root}/{part}")
 
-def stored_symbols(spark: SparkSession, root: str) -> list[str]:
-    """Symbols with stored scaling statistics."""
+
+def stored_models(spark: SparkSession, root: str) -> DataFrame:
+    """The newest saved model of every symbol under ``root``."""
+    trees, stats = (spark.read.parquet(f"{root}/{part}") for part in ("trees", "scaling"))
+    newest = trees.groupBy("symbol").agg(F.max("saved").alias("saved"))
+    return trees.join(newest, ["symbol", "saved"]).join(stats, ["symbol", "saved"]).drop("saved")
+
+
+def load_model(spark: SparkSession, root: str, symbol: str) -> DataFrame:
+    """A symbol's model; raises if its trees or its scaling statistics are missing."""
     try:
-        stats = spark.read.parquet(f"{root}/*/scaling")
-    except Exception:
-        return []
-    return [r.symbol for r in stats.select("symbol").distinct().orderBy("symbol").collect()]
-
-
-def load_models(spark: SparkSession, root: str,
-                symbols: list[str] | None = None) -> tuple[list[SymbolModel], DataFrame | None]:
-    """Load the stored models (all, or the given symbols that have one) once each."""
-    wanted = stored_symbols(spark, root) if symbols is None else symbols
-    models, stats = [], None
-    for s in wanted:
-        try:
-            model, st = load_model(spark, root, s)
-        except FileNotFoundError:
-            log.warning("no stored model for %s", s)
-            continue
-        best = st.select(F.first("best_iteration")).first()[0]
-        models.append(SymbolModel(s, model, best))
-        stats = st if stats is None else stats.unionByName(st)
-    return models, stats
-
-
-# --------------------------------------------------------------------- jobs
-
-def fit_and_save(spark: SparkSession, tables_dir: str, root: str,
-                 params: Boosting = Boosting(),
-                 features_path: str | None = None) -> tuple[list[SymbolModel], DataFrame]:
-    """Fit every symbol's model and save it with its scaling statistics under ``root``.
-
-    ``features_path`` names a stored feature table to train from. Returns the
-    models and the (persisted) model rows; unpersist them when done.
-    """
-    rows, stats = model_inputs(features_for(spark, tables_dir, features_path))
-    rows = rows.persist()
-    models = fit_all(rows, params)
-    save_models(models, stats, root)
-    _TRAINED[tables_dir] = root
-    return models, rows
+        model = stored_models(spark, root).where(F.col("symbol") == symbol.upper())
+        missing = model.isEmpty()
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no stored models under {root}") from err
+    if missing:
+        raise FileNotFoundError(f"no stored model for {symbol.upper()} under {root}")
+    return model
+
+
+# ---------------------------------------------------------------------- jobs
 
+def train(spark: SparkSession, tables_dir: str, root: str | None = None, params: Boosting = Boosting(),
+          features_path: str | None = None, symbols: list[str] | None = None) -> tuple[DataFrame, str]:
+    """Fit and save the models of all (or the named) symbols; returns their quality and the model folder.
 
-def train(spark: SparkSession, tables_dir: str, root: str | None = None,
-          params: Boosting = Boosting(), features_path: str | None = None) -> tuple[DataFrame, str]:
-    """Fit and save every symbol's model; returns the quality table and the model folder."""
+    ``features_path`` names a stored feature table to train from.
+    """
     root = root or fresh_dir(spark, "models")
-    models, rows = fit_and_save(spark, tables_dir, root, params, features_path)
-    tested = score_with(models, rows.where(F.col("split") == "test"), ["symbol", "target"])
-    counts = rows.groupBy("symbol").agg(
-        F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
-        F.count(F.when(F.col("split") == "test", 1)).alias("n_test"))
-    best = spark.createDataFrame([(m.symbol, m.best_iteration) for m in models],
-                                 "symbol STRING, best_iteration INT")
-    quality = counts.join(best, "symbol")
-    if tested is not None:
-        quality = quality.join(auc_by_group(tested, ["symbol"]).select(
-            "symbol", F.col("auc").alias("test_auc")), "symbol", "left")
-    else:
-        quality = quality.withColumn("test_auc", F.lit(None).cast("double"))
-    result = quality.select("symbol", "n_train", "n_test", "best_iteration", "test_auc")
-    # One row per symbol: materialise it so the fits are not replayed.
-    result = spark.createDataFrame(result.collect(), result.schema)
-    rows.unpersist()
-    return result, root
-
-
-_TRAINED: dict[str, str] = {}
+    features = features_for(spark, tables_dir, features_path, symbols)
+    split = split_rows(features)
+    models = fit_models(split.where("split = 'train'"), params=params)
+    save_models(models, root)
+    tested = score_rows(split.where("split = 'test'"), models, ["symbol", "target"])
+    counts = split.groupBy("symbol").agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                                         F.count_if(F.col("split") == "test").alias("n_test"))
+    quality = (counts.join(models.select("symbol", "best_iteration"), "symbol")
+                     .join(auc_by_group(tested, ["symbol"]), "symbol", "left")
+                     .select("symbol", "n_train", "n_test", "best_iteration", F.col("auc").alias("test_auc")))
+    return quality, root
 
 
 def model_root(spark: SparkSession, tables_dir: str, root: str | None = None) -> str:
-    """The folder of stored models for these tables: ``root``, else models trained in this session."""
-    if root:
-        return root
-    if tables_dir not in _TRAINED:
-        train(spark, tables_dir)
-    return _TRAINED[tables_dir]
+    """The model folder ``root``, or a new one with models trained on these tables."""
+    return root or train(spark, tables_dir)[1]
 
 
 def train_direction_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,85 +137,58 @@ def train_direction_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train(spark, tables_dir)[0]
 
 
-def cross_validate_models(spark: SparkSession, tables_dir: str,
-                          params: Boosting = Boosting()) -> DataFrame:
+def train_chosen_symbols(spark: SparkSession, tables_dir: str, symbols: Sequence[str] | None = None,
+                         root: str | None = None, params: Boosting = Boosting()) -> DataFrame:
+    """Train, save and score the models of chosen symbols, by default those a chart shows first.
+
+    Names are upper-cased and count once. Only these symbols' ticks are read. A symbol without
+    ticks or training rows has counts of 0 and nulls.
+    """
+    if symbols is None:
+        # At most the five symbols of the default selection.
+        symbols = [r.symbol for r in distinct_symbols(spark, tables_dir).where("default_selected").collect()]
+    names = sorted({s.upper() for s in symbols})
+    quality, root = train(spark, tables_dir, root, params, symbols=names)
+    signals = signals_from_models(spark, tables_dir, root, symbols=names).select("symbol", "price", "signal", "prob_up")
+    asked = spark.createDataFrame([(s,) for s in names], "symbol STRING")
+    return (asked.join(quality.join(signals, "symbol", "left"), "symbol", "left")
+                 .fillna(0, ["n_train", "n_test"]))
+
+
+def cross_validate_models(spark: SparkSession, tables_dir: str, params: Boosting = Boosting()) -> DataFrame:
     """Expanding-window cross-validated AUC of the per-symbol direction model.
 
-    Every (symbol, fold) is fitted on the fold's training rows alone, with
-    scaling statistics and class weights of those rows, and a fixed tree
-    count (no early stopping, so no validation row touches its fit).
+    Each fold's model, its scaling, class weight and tree count come from the fold's training rows alone.
     """
-    features = feature_matrix(spark, tables_dir)
-    folds = fold_rows(split_rows(features).where(F.col("split") == "train"))
-    folds = folds.withColumn("_g", F.concat_ws("#", "symbol", F.col("fold").cast("string")))
-    fit_part = folds.where(F.col("role") == "train")
-    stats = scaling(fit_part, "_g")
-    weights = balance(fit_part.withColumn("symbol", F.col("_g"))).select(
-        F.col("symbol").alias("_g"), "pos_weight")
-    rows = (scaled(folds, stats, "_g").join(weights, "_g")
-            .withColumn("label", F.col("target").cast("double"))
-            .withColumn("weight", F.when(F.col("target") == 1, F.col("pos_weight"))
-                                   .otherwise(F.lit(1.0))))
-    rows = assemble(rows).persist()
-    sizes = fit_partitions(rows.where(F.col("role") == "train"), "_g")
-
-    def fit(g: str):
-        part = (rows.where((F.col("_g") == g) & (F.col("role") == "train"))
-                    .select("features", "label", "weight").coalesce(sizes[g]))
-        return g, params.classifier(params.cv_trees).fit(part)
-
-    with ThreadPoolExecutor(max_workers=params.parallel_fits) as pool:
-        fitted = list(pool.map(fit, sorted(sizes)))
-    parts = [prob_up(model.transform(rows.where((F.col("_g") == g) & (F.col("role") == "validate"))))
-             .select("symbol", "fold", "target", "prob_up") for g, model in fitted]
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    per_fold = auc_by_group(scored, ["symbol", "fold"]).where(F.col("auc").isNotNull())
-    out = per_fold.groupBy("symbol").agg(
-        F.count(F.lit(1)).cast("int").alias("n_folds"),
+    train = split_rows(feature_matrix(spark, tables_dir)).where("split = 'train'")
+    folds = fold_rows(train).withColumn("part", F.concat_ws("#", "fold", "symbol"))
+    models = fit_models(folds.where("role = 'train'"), "part", params)
+    scored = score_rows(folds.where("role = 'validate'"), models, ["symbol", "fold", "target"], "part")
+    return auc_by_group(scored, ["symbol", "fold"]).groupBy("symbol").agg(
+        F.count("auc").cast("int").alias("n_folds"),
         F.avg("auc").alias("cv_auc_mean"), F.stddev_pop("auc").alias("cv_auc_std"))
-    out = spark.createDataFrame(out.collect(), out.schema)
-    rows.unpersist()
-    return out
 
 
 def feature_importance(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """The ten most important features of each symbol's stored model."""
-    models, _ = load_models(spark, model_root(spark, tables_dir, root))
-    rows = []
-    for m in models:
-        imp = m.model.featureImportances.toArray()
-        total = float(imp.sum()) or 1.0
-        ranked = sorted(zip(FEATURE_COLUMNS, imp), key=lambda kv: (-kv[1], kv[0]))
-        rows += [(m.symbol, k + 1, name, float(v) / total)
-                 for k, (name, v) in enumerate(ranked[:TOP_FEATURES])]
-    return spark.createDataFrame(rows, "symbol STRING, rank INT, feature STRING, importance DOUBLE")
-
-
-def score_loaded(models: list[SymbolModel], stats: DataFrame | None, features: DataFrame,
-                 keep: list[str]) -> DataFrame:
-    """Feature rows scored by already loaded models and their scaling statistics."""
-    if not models:
-        return features.select(*keep).limit(0).withColumn("prob_up", F.lit(None).cast("double"))
-    stats = stats.select("symbol", "feature", "ordinal", "mean", "scale")
-    rows = assemble(scaled(features, stats))
-    return score_with(models, rows, keep)
-
-
-def score_rows(spark: SparkSession, features: DataFrame, root: str,
-               keep: list[str]) -> DataFrame:
-    """Feature rows of symbols with a stored model, scored by it (models loaded once)."""
-    models, stats = load_models(spark, root)
-    return score_loaded(models, stats, features, keep)
+    """The ten most important features of each symbol's stored model, by their share of its gain."""
+    models = stored_models(spark, model_root(spark, tables_dir, root))
+    total = F.aggregate("gain", F.lit(0.0), lambda a, b: a + b)
+    share = F.when(total > 0, F.col("gain")[F.col("_k")] / total).otherwise(0.0)
+    names = F.array(*[F.lit(c) for c in FEATURE_COLUMNS])
+    rows = models.select("symbol", "gain", F.posexplode(names).alias("_k", "feature")).select(
+        "symbol", "feature", share.alias("importance"))
+    # 25 rows per symbol.
+    order = Window.partitionBy("symbol").orderBy(F.desc("importance"), "feature")
+    return (rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_FEATURES)
+                .select("symbol", "rank", "feature", "importance"))
 
 
 def score_history(spark: SparkSession, tables_dir: str, root: str | None = None,
                   features_path: str | None = None) -> DataFrame:
     """Up-probability of every feature row from its symbol's stored model."""
-    features = features_for(spark, tables_dir, features_path)
-    return score_rows(spark, features, model_root(spark, tables_dir, root),
-                      ["symbol", "fetched_at", "seq", "current_price"])
+    models = stored_models(spark, model_root(spark, tables_dir, root))
+    return score_stored(features_for(spark, tables_dir, features_path), models,
+                        ["symbol", "fetched_at", "seq", "current_price"])
 
 
 def newest_feature_rows(features: DataFrame) -> DataFrame:
@@ -384,97 +199,72 @@ def newest_feature_rows(features: DataFrame) -> DataFrame:
                     .select("symbol", "_r.*"))
 
 
-def signals_from_models(spark: SparkSession, tables_dir: str, root: str,
-                        as_of: datetime | str | None = None,
-                        horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """A fresh signal per symbol with a stored model and enough history."""
-    features = feature_matrix(spark, tables_dir)
-    ticks = read_table(spark, tables_dir, "market_ticks",
-                       ["symbol", "seq", "fetched_at", "current_price"])
-    # The feature matrix already leaves out symbols below the history gate.
-    newest = newest_feature_rows(features)
-    scored = score_rows(spark, newest, root, ["symbol"])
+def signals_from_models(spark: SparkSession, tables_dir: str, root: str, as_of: datetime | str | None = None,
+                        horizon: int = DEFAULT_HORIZON, symbols: list[str] | None = None) -> DataFrame:
+    """A fresh signal per symbol with a stored model and enough history; the others are logged."""
+    ticks = read_table(spark, tables_dir, "market_ticks", ["symbol", "seq", "fetched_at", "current_price"])
+    if symbols is not None:
+        ticks = ticks.where(F.col("symbol").isin(symbols))
+    # The feature matrix leaves out symbols below the history gate.
+    newest = materialize(newest_feature_rows(feature_matrix(spark, tables_dir, symbols=symbols)))
+    scored = materialize(score_stored(newest, stored_models(spark, root), ["symbol"]))
+    for row in skipped_symbols(ticks, newest, scored).toLocalIterator():
+        log.info("no signal for %s: %s", row.symbol, row.reason)
     stamp = F.current_timestamp() if as_of is None else as_of_column(as_of)
-    priced = scored.join(latest_prices(ticks), "symbol")
-    return priced.select("symbol", *signal_columns(F.col("prob_up"), F.col("price")),
-                         F.lit(horizon).cast("int").alias("horizon"),
-                         stamp.alias("predicted_at")).select(
-        "symbol", "price", "signal", "prob_up", "prob_down", "confidence", "horizon",
-        "predicted_at")
+    return (scored.join(latest_prices(ticks), "symbol")
+                  .select("symbol", *signal_columns(F.col("prob_up"), F.col("price")),
+                          F.lit(horizon).cast("int").alias("horizon"), stamp.alias("predicted_at"))
+                  .select(*SIGNAL_COLUMNS))
 
 
-def skipped_symbols(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+def skipped_symbols(ticks: DataFrame, newest: DataFrame, scored: DataFrame) -> DataFrame:
     """Symbols with ticks that get no signal, with the reason ('no_model' or 'short_history')."""
-    from tickframe.plans.features import history_gate
-    gate = history_gate(spark, tables_dir)
-    have = spark.createDataFrame([(s,) for s in stored_symbols(spark, root)], "symbol STRING")
-    reason = (F.when(~F.col("eligible_features"), "short_history")
-               .when(F.col("_m").isNull(), "no_model"))
-    return (gate.join(have.withColumn("_m", F.lit(1)), "symbol", "left")
-                .select("symbol", reason.alias("reason")).where(F.col("reason").isNotNull()))
+    silent = ticks.select("symbol").distinct().join(scored, "symbol", "left_anti")
+    return (silent.join(newest.select("symbol", F.lit("no_model").alias("_r")), "symbol", "left")
+                  .select("symbol", F.coalesce("_r", F.lit("short_history")).alias("reason")))
 
 
 def latest_signals(spark: SparkSession, tables_dir: str, root: str | None = None,
                    as_of: datetime | str | None = None) -> DataFrame:
     """A BUY, SELL or HOLD signal per symbol from its model and newest complete feature row."""
-    root = model_root(spark, tables_dir, root)
-    for row in skipped_symbols(spark, tables_dir, root).collect():
-        log.info("no signal for %s: %s", row.symbol, row.reason)
-    return signals_from_models(spark, tables_dir, root, as_of)
+    return signals_from_models(spark, tables_dir, model_root(spark, tables_dir, root), as_of)
 
 
-def pooled_direction_model(spark: SparkSession, tables_dir: str,
-                           params: Boosting = Boosting()) -> DataFrame:
+def pooled_direction_model(spark: SparkSession, tables_dir: str, params: Boosting = Boosting()) -> DataFrame:
     """One classifier over all symbols; per-symbol and overall ('ALL') hold-out AUC.
 
-    Rows keep their own symbol's scaling; the class weight comes from all
-    training rows together.
+    Rows keep their own symbol's scaling; the class weight comes from all training rows together.
     """
-    features = feature_matrix(spark, tables_dir)
-    rows = model_rows(features)
-    train_all = rows.where(F.col("split") == "train")
-    n_up = F.sum(F.when(F.col("target") == 1, 1).otherwise(0))
-    weight = train_all.agg((F.count(F.lit(1)) - n_up) / F.greatest(n_up, F.lit(1))).first()[0]
-    weight = round(float(weight), 2)
-    rows = rows.withColumn("weight", F.when(F.col("target") == 1, F.lit(weight))
-                                      .otherwise(F.lit(1.0))).persist()
-    train_all = rows.where(F.col("split") == "train").select(
-        "features", "label", "weight", "is_validation")
-    trees = choose_size(train_all.where(~F.col("is_validation")), train_all.where("is_validation"), params)
-    model = params.classifier(trees).fit(train_all)
-    tested = prob_up(model.transform(rows.where(F.col("split") == "test"))).select(
-        "symbol", "target", "prob_up")
-    per_symbol = auc_by_group(tested, ["symbol"])
-    overall = auc_by_group(tested.withColumn("symbol", F.lit("ALL")), ["symbol"])
-    out = per_symbol.unionByName(overall).select(
+    split = split_rows(feature_matrix(spark, tables_dir))
+    train = split.where("split = 'train'")
+    rows, stats = training_inputs(train)
+    together = balance(train.withColumn("pool", F.lit("ALL")), "pool")
+    pooled = (rows.drop("weight", "n_fit").withColumn("pool", F.lit("ALL")).join(together, "pool")
+                  .withColumns({"weight": F.when(F.col("target") == 1, F.col("pos_weight")).otherwise(1.0),
+                                "n_fit": F.col("n_rows")}))
+    model = materialize(fit_groups(pooled, "pool", params))
+    models = stats.withColumn("pool", F.lit("ALL")).join(model, "pool")
+    tested = score_rows(split.where("split = 'test'"), models, ["symbol", "target"])
+    either = tested.withColumn("symbol", F.explode(F.array("symbol", F.lit("ALL"))))
+    return auc_by_group(either, ["symbol"]).select(
         "symbol", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), F.col("auc").alias("test_auc"))
-    out = spark.createDataFrame(out.collect(), out.schema)
-    rows.unpersist()
-    return out
 
 
 def model_store(spark: SparkSession, tables_dir: str, root: str | None = None,
                 params: Boosting = Boosting()) -> DataFrame:
     """Save every symbol's model, reload it by upper-cased symbol and compare the scores.
 
-    One row per symbol: its folder, the tree count, and whether the reloaded
-    model and statistics reproduce the trained model's scores exactly.
+    One row per symbol: the model folder, the tree count, and whether the reloaded model and
+    statistics reproduce the trained model's scores exactly.
     """
     root = root or fresh_dir(spark, "models")
-    models, rows = fit_and_save(spark, tables_dir, root, params)
-    trained = score_with(models, rows, ["symbol", "seq"]).withColumnRenamed("prob_up", "_p")
-    features = feature_matrix(spark, tables_dir)
-    reloaded = score_rows(spark, features.join(rows.select("seq"), "seq", "left_semi"), root,
-                          ["symbol", "seq"])
-    agree = (reloaded.join(trained, ["symbol", "seq"])
-                     .groupBy("symbol")
-                     .agg(F.max(F.abs(F.col("prob_up") - F.col("_p"))).alias("max_diff"),
-                          F.count(F.lit(1)).alias("rows_scored")))
-    stored = spark.createDataFrame(
-        [(m.symbol, f"{root}/{m.symbol.upper()}", m.best_iteration) for m in models],
-        "symbol STRING, folder STRING, trees INT")
-    out = (stored.join(agree, "symbol", "left")
-                 .withColumn("reload_matches", F.coalesce(F.col("max_diff") == 0, F.lit(False))))
-    out = spark.createDataFrame(out.collect(), out.schema)
-    rows.unpersist()
-    return out
+    split = split_rows(feature_matrix(spark, tables_dir))
+    models = fit_models(split.where("split = 'train'"), params=params)
+    save_models(models, root)
+    trained = score_rows(split, models, ["symbol", "seq"]).withColumnRenamed("prob_up", "_p")
+    reloaded = score_stored(split, stored_models(spark, root), ["symbol", "seq"])
+    agree = reloaded.join(trained, ["symbol", "seq"]).groupBy("symbol").agg(
+        F.max(F.abs(F.col("prob_up") - F.col("_p"))).alias("max_diff"), F.count(F.lit(1)).alias("rows_scored"))
+    return (models.select("symbol", F.lit(root).alias("folder"), F.col("best_iteration").alias("trees"))
+                  .join(agree, "symbol", "left")
+                  .withColumn("reload_matches", F.coalesce(F.col("max_diff") == 0, F.lit(False))))

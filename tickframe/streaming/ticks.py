@@ -245,11 +245,10 @@ def stream_features(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def start_signals(ticks: DataFrame, out_dir: str, model_root: str, horizon: int = 5) -> str:
     """Append a fresh signal per touched symbol with a stored model to ``out_dir/signals``.
 
-    The models are loaded once when the job starts, not per batch or row.
+    Every batch uses the models that are in force when it starts.
     """
-    from tickframe.plans.models import load_models, newest_feature_rows, score_loaded
+    from tickframe.plans.models import newest_feature_rows, score_stored, stored_models
     spark = ticks.sparkSession
-    models, stats = load_models(spark, model_root)
     table = f"{out_dir}/signals"
     store = f"{out_dir}/ticks"
 
@@ -259,7 +258,7 @@ def start_signals(ticks: DataFrame, out_dir: str, model_root: str, horizon: int
             return
         stored = stored_ticks(spark, store, "seq").join(touched, "symbol", "left_semi")
         newest = newest_feature_rows(features_from_ticks(stored))
-        scored = score_loaded(models, stats, newest, ["symbol"])
+        scored = score_stored(newest, stored_models(spark, model_root), ["symbol"])
         prices = stored.where(F.col("current_price").isNotNull()).groupBy("symbol").agg(
             F.max_by("current_price", F.struct(F.col("fetched_at"), -F.col("seq"))).alias("price"))
         publish(scored.join(prices, "symbol").select(
