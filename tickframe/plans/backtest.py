@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.series import index_series, running_sum
@@ -169,14 +169,67 @@ def write_backtest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     trips = trips_from_slice(slice_df).cache()
     money = compound(trips).cache()
     trips.join(money.select("symbol", "trip_no", "entry_fee", "pnl", "cash"),
-               ["symbol", "trip_no"], "left").write.mode("overwrite").parquet(
+               ["symbol", "trip_no"], "left").write.parquet(
         f"{out_dir}/round_trips.parquet")
-    summarise(trips, money, features).write.mode("overwrite").parquet(
+    summarise(trips, money, features).write.parquet(
         f"{out_dir}/strategy_summary.parquet")
     trips.unpersist()
     money.unpersist()
 
 
+def account_values(slice_df: DataFrame, trips: DataFrame, features: DataFrame) -> DataFrame:
+    """``symbol, i, value``: the account's worth after every slice row, and at the symbol's last feature row.
+
+    A row belongs to the newest trip entered by then, which holds until its exit.
+    """
+    last = features.groupBy("symbol").agg(F.max_by(F.struct("fetched_at", "current_price"), "fetched_at").alias("_l"))
+    end = slice_df.groupBy("symbol").agg((F.max("i") + 1).alias("i")).join(last, "symbol").select(
+        "symbol", "i", "_l.fetched_at", "_l.current_price")
+    points = slice_df.select("symbol", "i", "fetched_at", "current_price").unionByName(end)
+    entries = trips.select("symbol", F.col("entered_at").alias("fetched_at"), F.lit(1).alias("_entry"))
+    placed = running_sum(points.join(entries, ["symbol", "fetched_at"], "left"), "symbol", "i", F.col("_entry"),
+                         "trip_no")
+    money = compound(trips).select("symbol", "trip_no", "cash")
+    start = money.select("symbol", (F.col("trip_no") + 1).alias("trip_no"), F.col("cash").alias("_before"))
+    states = (trips.select("symbol", "trip_no", "entry_price", "exited_at")
+                   .join(money, ["symbol", "trip_no"], "left").join(start, ["symbol", "trip_no"], "left"))
+    before = F.coalesce("_before", F.lit(STARTING_CASH))
+    held = before * ((1 - STAKE_FRACTION) + STAKE_FRACTION * (1 - FEE_RATE) * F.col("current_price")
+                     / F.col("entry_price"))
+    value = (F.when(F.col("entry_price").isNull(), STARTING_CASH)
+              .when(F.col("exited_at") <= F.col("fetched_at"), F.col("cash")).otherwise(held))
+    return placed.join(states, ["symbol", "trip_no"], "left").select("symbol", "i", value.alias("value"))
+
+
+def risk_figures(values: DataFrame, block_rows: int = 4096) -> DataFrame:
+    """Points, final value, largest drawdown in percent and Sharpe ratio per symbol.
+
+    Peaks and previous values are found per block of rows and carried over from the blocks before.
+    """
+    rows = materialize(values.withColumn("_b", F.floor(F.col("i") / block_rows)))
+    order = Window.partitionBy("symbol").orderBy("_b")
+    carried = rows.groupBy("symbol", "_b").agg(F.max("value").alias("_top"), F.max_by("value", "i").alias("_end")).select(
+        "symbol", "_b", F.max("_top").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_top"),
+        F.lag("_end").over(order).alias("_end"))
+    within = Window.partitionBy("symbol", "_b").orderBy("i")
+    start = F.lit(STARTING_CASH)
+    known = (rows.withColumns({"_max": F.max("value").over(within), "_lag": F.lag("value").over(within)})
+                 .join(carried, ["symbol", "_b"])
+                 .withColumns({"_peak": F.greatest(start, "_top", "_max"),
+                               "_return": F.col("value") / F.coalesce("_lag", "_end", start) - 1}))
+    return known.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("points"), F.max_by("value", "i").alias("final_value"),
+        F.max((F.col("_peak") - F.col("value")) / F.col("_peak") * 100).alias("max_drawdown_pct"),
+        F.try_divide(F.avg("_return"), F.stddev_samp("_return")).alias("sharpe"))
+
+
+def backtest_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sharpe ratio and maximum drawdown per symbol of the score-driven strategy, valued at every tick."""
+    features, slice_df = evaluation_inputs(spark, tables_dir)
+    slice_df = materialize(slice_df)
+    return risk_figures(account_values(slice_df, trips_from_slice(slice_df), features))
+
+
 # Plain SQL statement of the walk: one recursive step per row.
 _WALK_SQL = """
 ev AS MATERIALIZED (SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY fetched_at) AS INTEGER) AS k,

@@ -7,6 +7,9 @@ tables as views under their names); tests compare the jobs with them.
 
 from __future__ import annotations
 
+import time
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,19 +71,49 @@ def features_from_ticks(ticks: DataFrame, horizon: int = DEFAULT_HORIZON,
 
 
 def write_feature_table(features: DataFrame, path: str) -> None:
-    """Store a feature matrix partitioned by UTC tick date, sorted by symbol and time."""
-    (features.withColumn("tick_date", utc_date("fetched_at"))
-             .repartition("tick_date")
-             .sortWithinPartitions("symbol", "fetched_at")
-             .write.mode("overwrite").partitionBy("tick_date").parquet(path))
+    """Store feature rows by UTC tick date, sorted by symbol and time, as the dates' newest version.
+
+    Nothing is overwritten: readers take each date's newest version. Tasks take ranges of
+    (date, symbol, time), so a busy day or symbol is shared by several.
+    """
+    (features.withColumns({"tick_date": utc_date("fetched_at"), "version": F.lit(time.time_ns())})
+             .repartitionByRange("tick_date", "symbol", "fetched_at")
+             .sortWithinPartitions("tick_date", "symbol", "fetched_at")
+             .write.mode("append").partitionBy("tick_date", "version").parquet(path))
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    """A feature table stored by ``write_feature_table``, in feature-matrix columns.
+    """A feature table stored by ``write_feature_table``, in feature-matrix columns."""
+    stored = spark.read.parquet(path)
+    newest = stored.groupBy("tick_date").agg(F.max("version").alias("version"))
+    return stored.join(newest, ["tick_date", "version"]).where("symbol is not null").select(*FEATURE_MATRIX_COLUMNS)
+
+
+REFRESH_START = "2026-05-17 00:00:00 UTC"
+REFRESH_END = "2026-05-18 00:00:00 UTC"
+
+
+def feature_refresh(spark: SparkSession, tables_dir: str, symbols: list[str] | None = None,
+                    start: datetime | str = REFRESH_START, end: datetime | str = REFRESH_END,
+                    path: str | None = None) -> DataFrame:
+    """Recompute the feature rows of chosen (or all) symbols with ``start <= fetched_at < end``.
 
-    Filters on ``tick_date`` prune the date partitions.
+    Every value rests on the symbol's whole history. With ``path``, these rows replace those of
+    the same symbols and range in the feature table stored there; rows that no longer exist go.
     """
-    return spark.read.parquet(path).select(*FEATURE_MATRIX_COLUMNS)
+    begin, stop = (F.lit(t).cast("timestamp") for t in (start, end))
+    inside = (F.col("fetched_at") >= begin) & (F.col("fetched_at") < stop)
+    fresh = materialize(feature_matrix(spark, tables_dir, symbols=symbols).where(inside))
+    if path:
+        stored = read_feature_table(spark, path)
+        dated = utc_date("fetched_at").between(utc_date(begin), utc_date(stop - F.expr("interval 1 microsecond")))
+        replaced = inside if symbols is None else inside & F.col("symbol").isin(symbols)
+        old = stored.where(dated)
+        # A row without a symbol gives every date a new version, also one that is left empty.
+        marks = old.groupBy(utc_date("fetched_at").alias("d")).agg(F.min("fetched_at").alias("fetched_at")).drop("d")
+        write_feature_table(old.where(~replaced).unionByName(fresh)
+                               .unionByName(marks, allowMissingColumns=True), path)
+    return fresh
 
 
 def features_for(spark: SparkSession, tables_dir: str, features_path: str | None = None,

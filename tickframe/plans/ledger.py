@@ -323,14 +323,15 @@ def merge_positions(positions: DataFrame, sells: DataFrame, buys: DataFrame) ->
 class Cycle:
     """The joins of one trading cycle at ``as_of`` over a folder of ledger tables.
 
-    ``as_of`` defaults to the newest signal time. Intermediate frames are
+    ``as_of`` defaults to the newest signal time. ``current``, one signal per symbol,
+    takes the place of the stored signals. Intermediate frames are
     attributes so that callers (and the per-step jobs) share one definition.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str,
-                 as_of: datetime | str | None = None):
+                 as_of: datetime | str | None = None, current: DataFrame | None = None):
         self.spark = spark
-        signals = read_table(spark, tables_dir, "trade_signals")
+        signals = read_table(spark, tables_dir, "trade_signals") if current is None else current
         if as_of is None:
             newest = signals.agg(F.max(F.unix_micros("predicted_at")).alias("t")).first()["t"]
             self.as_of = F.timestamp_micros(F.lit(newest or 0))
@@ -442,7 +443,7 @@ def append_cycle(spark: SparkSession, tables_dir: str, cycle: Cycle, out_dir: st
                 "paper_equity": new_equity}
     for name, base in (("paper_trades", trades), ("paper_portfolio", portfolio),
                        ("paper_equity", equity)):
-        base.unionByName(appended[name]).write.mode("overwrite").parquet(
+        base.unionByName(appended[name]).write.parquet(
             f"{out_dir}/{name}.parquet")
     positions = cycle.new_positions
     old = read_table(spark, tables_dir, "paper_positions")
@@ -452,8 +453,7 @@ def append_cycle(spark: SparkSession, tables_dir: str, cycle: Cycle, out_dir: st
     kept = with_ids.where(F.col("position_id").isNotNull())
     opened = _numbered(with_ids.where(F.col("position_id").isNull()).drop("position_id"),
                        first_id, ["account_id", "symbol"], "position_id")
-    kept.select(*old.columns).unionByName(opened.select(*old.columns)).write.mode(
-        "overwrite").parquet(f"{out_dir}/paper_positions.parquet")
+    kept.select(*old.columns).unionByName(opened.select(*old.columns)).write.parquet(f"{out_dir}/paper_positions.parquet")
     return appended
 
 
@@ -504,11 +504,10 @@ def ledger_reset(spark: SparkSession, tables_dir: str, accounts: Sequence[int] |
     out_dir = out_dir or fresh_dir(spark, "ledger")
     for name in ("paper_positions", "paper_trades", "paper_equity"):
         table = read_table(spark, tables_dir, name)
-        table.join(chosen, "account_id", "left_anti").select(*table.columns).write.mode(
-            "overwrite").parquet(f"{out_dir}/{name}.parquet")
+        table.join(chosen, "account_id", "left_anti").select(*table.columns).write.parquet(f"{out_dir}/{name}.parquet")
     kept = portfolio.join(chosen, "account_id", "left_anti")
     fresh = _numbered(seeds, _next_seq(portfolio), ["account_id"])
-    kept.unionByName(fresh.select(*portfolio.columns)).write.mode("overwrite").parquet(
+    kept.unionByName(fresh.select(*portfolio.columns)).write.parquet(
         f"{out_dir}/paper_portfolio.parquet")
     return seeds
 

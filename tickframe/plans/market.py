@@ -38,11 +38,14 @@ def tick_store_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_tick_store(ticks: DataFrame, path: str) -> None:
-    """Write ticks as a table partitioned by UTC tick date, sorted by symbol and time."""
+    """Write ticks as a new table partitioned by UTC tick date, sorted by symbol and time.
+
+    Tasks take ranges of (date, symbol, time), so a busy day or symbol is shared by several.
+    """
     (ticks.withColumn("tick_date", utc_date("fetched_at"))
-          .repartition("tick_date")
+          .repartitionByRange("tick_date", "symbol", "fetched_at")
           .sortWithinPartitions("symbol", "fetched_at")
-          .write.mode("overwrite").partitionBy("tick_date").parquet(path))
+          .write.partitionBy("tick_date").parquet(path))
 
 
 LATEST_COLUMNS = ["symbol", "seq", "current_price", "price_change_pct", "high_24h", "low_24h",
