@@ -35,13 +35,15 @@ def build_session(app_name: str = "tickframe", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job state: the cluster's ``spark.checkpoint.dir``.
 
-    When the session names none, a folder inside the SQL warehouse (the
-    catalog's shared storage) is used and registered as the checkpoint folder.
+    When a session in one process names none, a folder inside the SQL warehouse is
+    used and registered as the checkpoint folder. On a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/tickframe-work"
         spark.sparkContext.setCheckpointDir(root)
