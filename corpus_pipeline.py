@@ -14,6 +14,7 @@ from tickframe.llm.corpus import broadcast_if_small, read_benchmark, read_docume
 from tickframe.session import fresh_dir
 
 SHARDS = 24
+SIMILAR = 80            # percent of shared 5-word shingles from which documents are near duplicates
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every near-duplicate group, and one of repeated rows."""
-    found = near_duplicates.near_duplicates(docs).where("doc_id is not null")
+    found = near_duplicates.near_duplicates(docs, SIMILAR).where("doc_id is not null")
     states = found.groupBy("doc_id").agg(F.min("kept").alias("all_kept"), F.max("kept").alias("any_kept"),
                                          F.count(F.lit(1)).alias("rows"))
     special = broadcast_if_small(states.where("rows > 1 or not all_kept"))

@@ -15,7 +15,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,8 @@ from tickframe.llm.shingles import WordHashes, shingle_set
 from tickframe.session import materialize
 
 UNIVERSE_BITS = 20      # places of the circular universe
-BANDS = 21
-BAND_ROWS = 6           # at similarity 0.85 a pair shares no band with probability 5e-5
+BAND_ROWS = 6
+MISSED = 5e-5           # probability that a pair just similar enough shares no band
 BLOCK = 256             # classes compared with one another in one task
 
 
@@ -52,21 +53,28 @@ class CirculantMinHash:
         return best
 
 
-def _signatures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """Size, fingerprint and band keys of each text's shingle set."""
-    minhash = CirculantMinHash(BANDS * BAND_ROWS)
-    for batch in texts:
-        hashes = WordHashes()
-        rows = []
-        for text in batch:
-            shingles = shingle_set(text, hashes)
-            if not len(shingles):
-                rows.append((0, None, None))
-                continue
-            bands = minhash.signature(shingles).reshape(BANDS, BAND_ROWS)
-            keys = [xxhash.xxh3_64_intdigest(band.tobytes(), seed=k) >> 1 for k, band in enumerate(bands)]
-            rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), keys))
-        yield pd.DataFrame(rows, columns=["n_shingles", "content", "bands"])
+def band_count(percent: int) -> int:
+    """Bands needed so that a pair of this similarity is missed with probability ``MISSED`` at most."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (min(percent, 99) / 100) ** BAND_ROWS))
+
+
+def _signer(bands: int) -> Callable[[Iterator[pd.Series]], Iterator[pd.DataFrame]]:
+    def signatures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        """Size, fingerprint and band keys of each text's shingle set."""
+        minhash = CirculantMinHash(bands * BAND_ROWS)
+        for batch in texts:
+            hashes = WordHashes()
+            rows = []
+            for text in batch:
+                shingles = shingle_set(text, hashes)
+                if not len(shingles):
+                    rows.append((0, None, None))
+                    continue
+                signature = minhash.signature(shingles).reshape(bands, BAND_ROWS)
+                keys = [xxhash.xxh3_64_intdigest(band.tobytes(), seed=k) >> 1 for k, band in enumerate(signature)]
+                rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), keys))
+            yield pd.DataFrame(rows, columns=["n_shingles", "content", "bands"])
+    return signatures
 
 
 def _hub_members(classes: DataFrame) -> DataFrame:
@@ -125,7 +133,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     or without text, links with nothing. A row without doc_id is kept, with a null component.
     Rows that repeat a doc_id with the same text get the same answer.
     """
-    signature = F.pandas_udf(_signatures, "n_shingles long, content binary, bands array<long>")
+    signature = F.pandas_udf(_signer(band_count(percent)), "n_shingles long, content binary, bands array<long>")
     signed = materialize(docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"))
     classes = materialize(signed.where("content is not null and doc_id is not null")
                                 .groupBy("content")
