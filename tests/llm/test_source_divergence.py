@@ -52,7 +52,8 @@ def rows():
 def test_divergence_equals_the_plain_version(spark, rows, monkeypatch, shard_terms, table_terms):
     monkeypatch.setattr(source_divergence, "SHARD_TERMS", shard_terms)
     monkeypatch.setattr(source_divergence, "TABLE_TERMS", table_terms)
-    docs = spark.createDataFrame([(*row, "clash", 3) for row in rows], SCHEMA)
+    monkeypatch.setattr(source_divergence, "FAN_IN", shard_terms)
+    docs = spark.createDataFrame([(*row, "clash", 3) for row in rows], SCHEMA).repartition(6)
     found = source_divergence.divergence(docs, min_documents=4, top=3).collect()
     assert sorted((r.lang, r.source, r.part, r["item"], r.value, r["rank"]) for r in found) == plain_divergence(rows, 4, 3)
 

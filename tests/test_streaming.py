@@ -74,22 +74,25 @@ def test_latest_prices_stream_equals_batch(spark, small, tmp_path):
 
 
 def test_feature_stream_equals_batch(spark, small, tmp_path):
-    folder = landed_in_parts(spark, small, "market_ticks", "seq", 2)
+    # Five batches, the last two after a restart.
+    folder = landed_in_parts(spark, small, "market_ticks", "seq", 5, first=3)
+    st.start_features(staged(spark, folder, "market_ticks"), str(tmp_path / "fs"))
+    landed_in_parts(spark, small, "market_ticks", "seq", 5, folder=folder)
     table = st.start_features(staged(spark, folder, "market_ticks"), str(tmp_path / "fs"))
-    got = st.newest_batch_rows(spark.read.parquet(table)).select(*st.STREAM_FEATURE_COLUMNS)
+    got = st.current_features(spark.read.parquet(table)).select(*st.STREAM_FEATURE_COLUMNS)
     want = fp.feature_matrix(spark, small).select(*st.STREAM_FEATURE_COLUMNS)
     assert_frames_match(got.toPandas(), want.toPandas(), ["symbol", "fetched_at"],
                         rtol=1e-9, atol=1e-9)
 
 
 def test_replayed_batch_completes_the_features(spark, small, tmp_path, monkeypatch):
-    """A job that stops between storing a batch's ticks and its features loses nothing."""
+    """A job that stops before it has written a batch's features loses nothing."""
     out = str(tmp_path / "crash")
     with monkeypatch.context() as broken:
         broken.setattr(st, "publish", lambda *_: 1 / 0)
         with pytest.raises(StreamingQueryException):
             st.stream_features(spark, small, out)
-    assert st.stored_ticks(spark, f"{out}/ticks", "seq").count() > 0
+    assert st.read_or_none(spark, f"{out}/features") is None
     got = st.stream_features(spark, small, out)
     want = fp.feature_matrix(spark, small).select(*st.STREAM_FEATURE_COLUMNS)
     assert_frames_match(got.toPandas(), want.toPandas(), ["symbol", "fetched_at"], rtol=1e-9, atol=1e-9)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.corpus import read_documents
+from tickframe.llm.corpus import broadcast_if_small, read_documents
 from tickframe.llm.perfect_hash import PerfectHash
 from tickframe.llm.terms import terms
 from tickframe.session import materialize
@@ -30,7 +30,9 @@ SHARD_TERMS = 4096      # terms per perfect hash, on average
 TABLE_TERMS = 1_000_000     # kept terms broadcast at once; more take further passes
 HELD_TERMS = 400_000    # distinct terms that a task holds before it hands on its counts
 HELD_SLOTS = 4_000_000  # dense counters that a task holds before it hands them on
-FAN_IN = 64             # first step of adding up the tasks' counters
+FAN_IN = 64             # tasks whose counters are added up at once
+
+BY_SHARD = ["lang", "source", "shard"]
 
 
 def _counted(frames: Iterator[pd.DataFrame], keys: list[str],
@@ -69,7 +71,7 @@ def hash_shards(kept: DataFrame) -> DataFrame:
         return frame.head(1)[["lang", "shard", "shards", "lang_size"]].assign(
             size=len(frame), table=pickle.dumps(table))
 
-    dealt = kept.join(sizes, "lang").withColumn("shard", (F.crc32("term") % F.col("shards")).cast("int"))
+    dealt = kept.join(broadcast_if_small(sizes), "lang").withColumn("shard", (F.crc32("term") % F.col("shards")).cast("int"))
     return dealt.groupBy("lang", "shard").applyInPandas(
         build, "lang string, shard int, shards int, lang_size long, size long, table binary")
 
@@ -88,8 +90,7 @@ def _recount(docs: DataFrame, tables: DataFrame) -> DataFrame:
         slots: dict[tuple[str, str, int], np.ndarray] = {}
 
         def handed_on() -> pd.DataFrame:
-            names = ["lang", "source", "shard"]
-            out = pd.DataFrame(list(slots), columns=names).assign(counts=[c.tobytes() for c in slots.values()])
+            out = pd.DataFrame(list(slots), columns=BY_SHARD).assign(counts=[c.tobytes() for c in slots.values()])
             slots.clear()
             return out
 
@@ -111,8 +112,7 @@ def _recount(docs: DataFrame, tables: DataFrame) -> DataFrame:
         yield handed_on()
 
     return docs.select("lang", "source", "text").mapInPandas(
-        recount, "lang string, source string, shard int, counts binary").withColumn(
-        "task", F.spark_partition_id() % FAN_IN)
+        recount, "lang string, source string, shard int, counts binary").withColumn("task", F.spark_partition_id())
 
 
 def _added_up(counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -137,8 +137,11 @@ def kept_counts(docs: DataFrame, shards: DataFrame) -> DataFrame:
     counts = parts[0]
     for part in parts[1:]:
         counts = counts.union(part)
-    by_shard = ["lang", "source", "shard"]
-    return materialize(_added_up(_added_up(counts, [*by_shard, "task"]).drop("total"), by_shard))
+    tasks = docs.rdd.getNumPartitions()
+    while tasks > FAN_IN:
+        counts = _added_up(counts.withColumn("task", F.floor(F.col("task") / FAN_IN)), [*BY_SHARD, "task"]).drop("total")
+        tasks = -(-tasks // FAN_IN)
+    return materialize(_added_up(counts, BY_SHARD))
 
 
 def smoothed_shares(counts: np.ndarray, total: int | np.ndarray, vocabulary: int) -> np.ndarray:

@@ -15,9 +15,9 @@ with ``foreachBatch`` and writes to keyed, append-only tables:
   twice. What a batch publishes depends on its own rows, not on what it
   appended, so a replay completes what a crash cut short.
 
-The stored ticks are the only state carried between batches; late and
-repeated rows are resolved against them, so nothing valid is dropped however
-late it arrives, and the state lookups stay bounded to the touched dates.
+Ingestion and deduplication resolve late and repeated rows against the stored
+ticks of the touched dates, so nothing valid is dropped however late it arrives.
+Features and signals keep every symbol's series in the state of the stream.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tickframe.functions.dates import utc_date
+from tickframe.operators.indicators import DEFAULT_HORIZON, MIN_SERIES_ROWS
 from tickframe.operators.series import first_per_key
 from tickframe.plans.evaluation import signal_columns
 from tickframe.plans.features import features_from_ticks
@@ -37,6 +38,7 @@ from tickframe.plans.market import LATEST_COLUMNS
 from tickframe.schemas import TABLE_SCHEMAS
 from tickframe.session import fresh_dir
 from tickframe.sources.frames import parse_ticks
+from tickframe.streaming.series_state import INPUT_COLUMNS, OUTPUT_SCHEMA, SeriesIndicators
 
 TICK_KEY = ["symbol", "fetched_at"]
 STREAM_TICK_COLUMNS = ["symbol", "coin_id", "fetched_at", "current_price", "price_change_pct",
@@ -59,12 +61,27 @@ def table_stream(spark: SparkSession, folder: str, name: str, file_glob: str | N
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+KEYED_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None],
-                        checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available now in micro-batches, then stop."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).start())
+                        checkpoint: str, output_mode: str = "append", keyed_state: bool = False) -> None:
+    """Process everything available now in micro-batches, then stop.
+
+    ``keyed_state``: the stream has a stateful processor, which needs a state store with several
+    values per key. A query takes this setting from the session when it starts.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    if keyed_state:
+        conf.set(STATE_STORE, KEYED_STATE_STORE)
+    try:
+        query = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+                       .option("checkpointLocation", checkpoint)
+                       .trigger(availableNow=True).start())
+    finally:
+        conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
@@ -115,10 +132,11 @@ def publish(rows: DataFrame, table: str, batch_id: int) -> None:
          .write.mode("append").parquet(table))
 
 
-def newest_batch_rows(table: DataFrame, key: str = "symbol") -> DataFrame:
-    """Rows written by the newest attempt of the newest batch of each key."""
-    newest = table.groupBy(key).agg(F.max(F.struct("batch_id", "attempt")).alias("_v")).select(key, "_v.*")
-    return table.join(newest, [key, "batch_id", "attempt"], "left_semi")
+def newest_batch_rows(table: DataFrame, *key: str) -> DataFrame:
+    """Rows written by the newest attempt of the newest batch of each key, by default each symbol."""
+    key = key or ("symbol",)
+    newest = table.groupBy(*key).agg(F.max(F.struct("batch_id", "attempt")).alias("_v")).select(*key, "_v.*")
+    return table.join(newest, [*key, "batch_id", "attempt"], "left_semi")
 
 
 # ----------------------------------------------------------------- ingestion
@@ -145,18 +163,12 @@ def tick_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     return stored_ticks(spark, store, "msg_id").select(*STREAM_TICK_COLUMNS)
 
 
-def start_tick_dedup(ticks: DataFrame, out_dir: str,
-                     on_batch: Callable[[DataFrame, int], None] | None = None) -> str:
-    """Keep one stored tick per (symbol, fetched_at), the lowest ``seq``, in ``out_dir/ticks``.
-
-    ``on_batch(batch, batch_id)`` runs after each batch is stored, and again if it is replayed.
-    """
+def start_tick_dedup(ticks: DataFrame, out_dir: str) -> str:
+    """Keep one stored tick per (symbol, fetched_at), the lowest ``seq``, in ``out_dir/ticks``."""
     store = f"{out_dir}/ticks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_absent(batch, store, TICK_KEY, ["seq"])
-        if on_batch is not None:
-            on_batch(batch, batch_id)
 
     run_until_caught_up(ticks, handle, f"{out_dir}/checkpoint")
     return store
@@ -208,25 +220,29 @@ STREAM_FEATURE_COLUMNS = ["symbol", "fetched_at", "current_price", "ma_7", "ema_
                           "target", "label_known"]
 
 
+def changed_features(ticks: DataFrame, horizon: int = DEFAULT_HORIZON, min_rows: int = MIN_SERIES_ROWS) -> DataFrame:
+    """The feature rows that each batch of ticks adds or changes, from keyed state (see ``series_state``)."""
+    series = ticks.select("symbol", F.unix_micros("fetched_at").alias("micros"), *INPUT_COLUMNS[1:])
+    return series.groupBy("symbol").transformWithStateInPandas(
+        SeriesIndicators(horizon, min_rows), OUTPUT_SCHEMA, "Update", "None").withColumn(
+        "fetched_at", F.timestamp_micros("micros")).drop("micros")
+
+
 def start_features(ticks: DataFrame, out_dir: str) -> str:
     """Maintain the feature rows of every symbol in ``out_dir/features``.
 
-    Each batch is deduplicated into the stored ticks; the symbols it touched
-    are then recomputed from their stored ticks (a late row can change every
-    later exponential average), and written as that batch's version.
+    A batch writes the rows that it adds or changes; ``current_features`` reads the newest version
+    of each. Nothing stored is read: the state holds what the indicators need.
     """
     table = f"{out_dir}/features"
-    store = f"{out_dir}/ticks"
+    run_until_caught_up(changed_features(ticks), lambda batch, batch_id: publish(batch.drop("price"), table, batch_id),
+                        f"{out_dir}/checkpoint", output_mode="update", keyed_state=True)
+    return table
 
-    def recompute(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("symbol").distinct()
-        if touched.isEmpty():
-            return
-        stored = stored_ticks(batch.sparkSession, store, "seq").join(touched, "symbol", "left_semi")
-        publish(features_from_ticks(stored), table, batch_id)
 
-    start_tick_dedup(ticks, out_dir, recompute)
-    return table
+def current_features(table: DataFrame) -> DataFrame:
+    """The feature rows in force: complete ones of symbols with enough history."""
+    return newest_batch_rows(table, "symbol", "fetched_at").where("complete")
 
 
 def stream_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -237,35 +253,30 @@ def stream_features(spark: SparkSession, tables_dir: str, out_dir: str | None =
     if rows is None:
         return features_from_ticks(spark.createDataFrame([], TABLE_SCHEMAS["market_ticks"])).select(
             *STREAM_FEATURE_COLUMNS)
-    return newest_batch_rows(rows).select(*STREAM_FEATURE_COLUMNS)
+    return current_features(rows).select(*STREAM_FEATURE_COLUMNS)
 
 
 # ------------------------------------------------------------------- signals
 
-def start_signals(ticks: DataFrame, out_dir: str, model_root: str, horizon: int = 5) -> str:
+def start_signals(ticks: DataFrame, out_dir: str, model_root: str, horizon: int = DEFAULT_HORIZON) -> str:
     """Append a fresh signal per touched symbol with a stored model to ``out_dir/signals``.
 
-    Every batch uses the models that are in force when it starts.
+    Every batch uses the models that are in force when it starts. A signal rests on the symbol's newest
+    complete feature row and on the newest price of all of its ticks, repeated ones included.
     """
     from tickframe.plans.models import newest_feature_rows, score_stored, stored_models
     spark = ticks.sparkSession
     table = f"{out_dir}/signals"
-    store = f"{out_dir}/ticks"
 
     def signal(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("symbol").distinct()
-        if touched.isEmpty():
-            return
-        stored = stored_ticks(spark, store, "seq").join(touched, "symbol", "left_semi")
-        newest = newest_feature_rows(features_from_ticks(stored))
-        scored = score_stored(newest, stored_models(spark, model_root), ["symbol"])
-        prices = stored.where(F.col("current_price").isNotNull()).groupBy("symbol").agg(
-            F.max_by("current_price", F.struct(F.col("fetched_at"), -F.col("seq"))).alias("price"))
-        publish(scored.join(prices, "symbol").select(
+        newest = newest_feature_rows(batch.where("complete"))
+        scored = score_stored(newest, stored_models(spark, model_root), ["symbol", "price"])
+        publish(scored.select(
             "symbol", *signal_columns(F.col("prob_up"), F.col("price")), F.lit(horizon).cast("int").alias("horizon"),
             F.current_timestamp().alias("predicted_at")), table, batch_id)
 
-    start_tick_dedup(ticks, out_dir, signal)
+    run_until_caught_up(changed_features(ticks, horizon), signal, f"{out_dir}/checkpoint", output_mode="update",
+                        keyed_state=True)
     return table
 
 
