@@ -5,23 +5,19 @@ On each row of a symbol's evaluation slice, in time order: when flat and
 ``1 - prob_up >= 0.6``, exit ('SIGNAL'); then, when still long and the price
 is 5% or more below the entry, exit ('STOP-LOSS'). There is no take-profit.
 
-The walk is path dependent, but every row with ``1 - prob_up >= 0.6`` leaves
-the strategy flat, whatever came before. Those rows cut a symbol's slice
-into independent sessions (a session ends with such a row). Sessions are
-numbered with a blocked running count, grouped by (symbol, session) and
-walked in time order by a small pandas helper. Money then follows trip by
+The walk is path dependent; ``operators/trip_walk`` cuts it into blocks of
+rows that are walked side by side. Money then follows trip by
 trip as a running product (every entry stakes a fifth of cash), computed as
 a blocked running sum of logarithms.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.series import index_series, running_sum
+from tickframe.operators.trip_walk import Rule, walk_trips
 from tickframe.plans.evaluation import BUY_THRESHOLD, EVALUATION_SLICE_SQL, slice_rows
 from tickframe.plans.features import FEATURE_MATRIX_SQL, feature_matrix
 from tickframe.session import materialize
@@ -32,56 +28,9 @@ FEE_RATE = 0.001
 STAKE_FRACTION = 0.2
 STARTING_CASH = 10_000.0
 
-TRIP_SCHEMA = ("symbol STRING, session LONG, entered_at TIMESTAMP, entry_price DOUBLE, "
-               "exited_at TIMESTAMP, exit_price DOUBLE, note STRING")
-# Consecutive whole sessions walked by one task. The walk is exact across
-# session boundaries (the state is flat after every sell row), so packing
-# only amortises the per-group cost of the pandas step.
-SESSIONS_PER_GROUP = 64
-
-
-def walk_session(rows: pd.DataFrame) -> pd.DataFrame:
-    """Trips of consecutive whole sessions of one symbol, walked in time order."""
-    rows = rows.sort_values("i", kind="stable")
-    prices = rows["current_price"].to_numpy(dtype=float)
-    probs = rows["prob_up"].to_numpy(dtype=float)
-    times = rows["fetched_at"].to_numpy()
-    trips = []
-    long = False
-    entry_price = entry_time = None
-    with np.errstate(divide="ignore", invalid="ignore"):
-        for p, up, t in zip(prices, probs, times):
-            if not long and up >= BUY_THRESHOLD:
-                long, entry_price, entry_time = True, p, t
-            elif long and 1.0 - up >= BUY_THRESHOLD:
-                trips.append((entry_time, entry_price, t, p, "SIGNAL"))
-                long = False
-            if long and (p - entry_price) / entry_price <= STOP_LOSS:
-                trips.append((entry_time, entry_price, t, p, "STOP-LOSS"))
-                long = False
-    if long:
-        trips.append((entry_time, entry_price, None, None, None))
-    out = pd.DataFrame(trips, columns=["entered_at", "entry_price", "exited_at", "exit_price",
-                                       "note"])
-    out.insert(0, "session", rows["session"].iloc[0] if len(rows) else 0)
-    out.insert(0, "symbol", rows["symbol"].iloc[0] if len(rows) else None)
-    out["exited_at"] = pd.to_datetime(out["exited_at"])
-    out["entered_at"] = pd.to_datetime(out["entered_at"])
-    return out
-
-
-def sessions(slice_df: DataFrame) -> DataFrame:
-    """Slice rows with ``session``: the number of earlier sell-signal rows of the symbol."""
-    sell = (F.lit(1.0) - F.col("prob_up") >= BUY_THRESHOLD).cast("long")
-    return running_sum(slice_df, "symbol", "i", sell, "session", inclusive=False)
-
-
 def trips_from_slice(slice_df: DataFrame) -> DataFrame:
     """Round trips of every symbol, numbered from 1 in entry order."""
-    rows = sessions(slice_df.select("symbol", "i", "fetched_at", "current_price", "prob_up"))
-    packed = rows.withColumn("session", F.floor(F.col("session") / SESSIONS_PER_GROUP))
-    trips = materialize(packed.groupBy("symbol", "session").applyInPandas(walk_session,
-                                                                          TRIP_SCHEMA))
+    trips = materialize(walk_trips(slice_df, Rule(BUY_THRESHOLD, STOP_LOSS)))
     numbered = materialize(index_series(trips, "symbol", "entered_at", count_col=None))
     pnl = (F.lit(1 - FEE_RATE) * F.col("exit_price") / F.col("entry_price") - 1) * 100
     return numbered.select("symbol", (F.col("i") + 1).cast("int").alias("trip_no"),
