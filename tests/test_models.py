@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import boosting
 from tickframe.plans import models
+from tickframe.plans.evaluation import split_rows
+from tickframe.plans.features import feature_matrix
 from tickframe.schemas import FEATURE_COLUMNS
 
 
@@ -164,3 +166,11 @@ def test_chosen_symbols_leave_other_models_alone(spark, sf001, stored):
     assert rows["NO-SUCH"].n_train == 0 and rows["NO-SUCH"].signal is None and rows["KVX"].signal
     assert after["KVX"].best_iteration <= 5 < before["KVX"].best_iteration
     assert {s: r for s, r in after.items() if s != "KVX"} == {s: r for s, r in before.items() if s != "KVX"}
+
+
+def test_test_rows_do_not_shape_the_pooled_model(spark, odd):
+    split = split_rows(feature_matrix(spark, odd)).cache()
+    few = models.PooledBoosting(max_trees=3)
+    changed = split.withColumn("target", F.when(F.col("split") == "test", 1 - F.col("target")).otherwise(F.col("target")))
+    one, other = ({(r.symbol, r.seq): r.prob_up for r in models.pooled_scores(rows, few).collect()} for rows in (split, changed))
+    assert one == pytest.approx(other, abs=1e-9) and len(set(one.values())) > 5

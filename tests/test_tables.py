@@ -36,3 +36,9 @@ CASES = [
 def test_table_job_matches_sql(spark, request, scale, job, sql, keys):
     tables_dir = request.getfixturevalue(scale)
     check_against_sql(job(spark, tables_dir), sql, tables_dir, keys)
+
+
+def test_latest_rows_are_found_without_sorting_the_ticks(spark, sf001, capsys):
+    market.latest_per_symbol(spark, sf001).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

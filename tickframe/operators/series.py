@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.session import materialize
+
 DEFAULT_BUCKET_SECONDS = 60
 
 
@@ -53,6 +55,22 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return df.groupBy(*keys).agg(picked.alias("_row")).select(*keys, "_row.*")
 
 
+def small_side(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """Compute a narrow table of a few columns once; mark it for broadcasting if it has at most ``limit`` rows."""
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= limit else df
+
+
+def newest_per_key(df: DataFrame, key: str, time_col: str, tiebreak: str) -> DataFrame:
+    """The row with the newest time of every key, the lowest ``tiebreak`` first.
+
+    The newest times are a hash aggregate of two columns. Only the rows of these times are
+    compared any further, so nothing is sorted and no other row is shuffled.
+    """
+    newest = small_side(df.groupBy(key).agg(F.max(time_col).alias(time_col)))
+    return first_per_key(df.join(newest, [key, time_col], "left_semi"), [key], [tiebreak]).select(*df.columns)
+
+
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
                 rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of every key in ``order``, numbered from 1.

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.operators.series import halo_blocks, index_series
+from tickframe.operators.series import halo_blocks, index_series, top_per_key
 from tickframe.session import materialize
 
 LOOKBACK = 100
@@ -100,7 +100,10 @@ def indexed_snapshots(snapshots: DataFrame, key: str = "symbol") -> DataFrame:
 
 def current_volatility(snapshots: DataFrame, key: str = "symbol") -> DataFrame:
     """``symbol, volatility, n_returns`` from each symbol's newest ``LOOKBACK`` rows."""
-    lists = indexed_snapshots(snapshots.select(key, "seq", "fetched_at", "current_price"), key)
+    # Each task sends at most LOOKBACK rows of a symbol on.
+    newest = top_per_key(snapshots.select(key, "seq", "fetched_at", "current_price"), [key],
+                         [F.desc("fetched_at"), F.desc("seq")], LOOKBACK).drop("rank")
+    lists = indexed_snapshots(newest, key)
     last = lists.where(F.col("i") == F.col("n") - 1)
     return with_volatility(last, "_vol_list", F.col("i"), "volatility", "n_returns").select(
         key, "volatility", "n_returns")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.dates import utc_date
-from tickframe.operators.series import first_per_key, index_series, last_per_key, top_per_key
+from tickframe.operators.series import first_per_key, index_series, newest_per_key, small_side, top_per_key
 from tickframe.sources.tables import read_table
 
 HISTORY_COLUMNS = ["seq", "symbol", "fetched_at", "current_price", "total_volume",
@@ -54,8 +54,7 @@ LATEST_COLUMNS = ["symbol", "seq", "current_price", "price_change_pct", "high_24
 
 def latest_ticks(ticks: DataFrame) -> DataFrame:
     """The newest row of every symbol (newest ``fetched_at``, then lowest ``seq``)."""
-    return last_per_key(ticks.select(*LATEST_COLUMNS), ["symbol"],
-                        [F.col("fetched_at"), -F.col("seq")])
+    return newest_per_key(ticks.select(*LATEST_COLUMNS), "symbol", "fetched_at", "seq")
 
 
 def latest_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,9 +64,8 @@ def latest_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_prices(ticks: DataFrame) -> DataFrame:
     """``symbol, price``: the newest non-null price of every symbol, ties by lowest ``seq``."""
-    priced = ticks.where(F.col("current_price").isNotNull())
-    return priced.groupBy("symbol").agg(
-        F.max_by("current_price", F.struct(F.col("fetched_at"), -F.col("seq"))).alias("price"))
+    priced = ticks.where(F.col("current_price").isNotNull()).select("symbol", "fetched_at", "seq", "current_price")
+    return newest_per_key(priced, "symbol", "fetched_at", "seq").select("symbol", F.col("current_price").alias("price"))
 
 
 def symbol_list(ticks: DataFrame) -> DataFrame:
@@ -159,11 +157,19 @@ def history_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_oldest_n(spark: SparkSession, tables_dir: str, n: int = 2000) -> DataFrame:
     """The oldest ``n`` deduplicated ticks of every symbol, rank 1 the oldest.
 
-    Rows are numbered with the bucketed ``index_series``, so a long series
-    is never sorted in one task.
+    Ticks are counted per symbol and UTC day first. Only days up to the one that holds the
+    ``n``-th distinct tick time are sorted; the bucketed ``index_series`` numbers them, so no
+    series is sorted in one task.
     """
     ticks = read_table(spark, tables_dir, "market_ticks", HISTORY_COLUMNS)
-    indexed = index_series(ticks, "symbol", "fetched_at", tiebreak=["seq"],
+    day = utc_date("fetched_at")
+    days = ticks.groupBy("symbol", day.alias("day")).agg(F.approx_count_distinct("fetched_at", 0.02).alias("times"))
+    before = F.sum("times").over(Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    # The counts are estimates within a few percent; twice n leaves them ample room, and a day too many does no harm.
+    needed = days.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") <= 2 * n)
+    ends = small_side(needed.groupBy("symbol").agg(F.max("day").alias("last_day")))
+    early = ticks.join(ends, "symbol").where(day <= F.col("last_day")).drop("last_day")
+    indexed = index_series(early, "symbol", "fetched_at", tiebreak=["seq"],
                            first_of=["fetched_at"], count_col=None)
     return (indexed.where(F.col("i") < n)
                    .select("symbol", (F.col("i") + 1).cast("int").alias("rank"), "seq",

@@ -15,9 +15,12 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -230,21 +233,40 @@ def latest_signals(spark: SparkSession, tables_dir: str, root: str | None = None
     return signals_from_models(spark, tables_dir, model_root(spark, tables_dir, root), as_of)
 
 
-def pooled_direction_model(spark: SparkSession, tables_dir: str, params: Boosting = Boosting()) -> DataFrame:
-    """One classifier over all symbols; per-symbol and overall ('ALL') hold-out AUC.
+@dataclass(frozen=True)
+class PooledBoosting:
+    """Settings of the model over all symbols, which Spark fits in parallel over the rows."""
+
+    max_trees: int = 60
+    depth: int = 5
+    learning_rate: float = 0.2
+    seed: int = 42
+
+
+def pooled_scores(split: DataFrame, params: PooledBoosting = PooledBoosting()) -> DataFrame:
+    """``symbol, seq, target, prob_up`` of the test rows, scored by one model of all training rows.
 
     Rows keep their own symbol's scaling; the class weight comes from all training rows together.
+    The last rows of each symbol's training part choose the tree count.
     """
-    split = split_rows(feature_matrix(spark, tables_dir))
     train = split.where("split = 'train'")
     rows, stats = training_inputs(train)
-    together = balance(train.withColumn("pool", F.lit("ALL")), "pool")
-    pooled = (rows.drop("weight", "n_fit").withColumn("pool", F.lit("ALL")).join(together, "pool")
-                  .withColumns({"weight": F.when(F.col("target") == 1, F.col("pos_weight")).otherwise(1.0),
-                                "n_fit": F.col("n_rows")}))
-    model = materialize(fit_groups(pooled, "pool", params))
-    models = stats.withColumn("pool", F.lit("ALL")).join(model, "pool")
-    tested = score_rows(split.where("split = 'test'"), models, ["symbol", "target"])
+    counts = rows.agg(F.count_if(F.col("target") == 0) / F.count_if(F.col("target") == 1)).first()
+    weight = F.when(F.col("target") == 1, counts[0]).otherwise(1.0)
+    # The trees are grown level by level over all rows, so the rows are computed once.
+    inputs = materialize(rows.select(array_to_vector("x").alias("features"), F.col("target").cast("double").alias("label"),
+                                     weight.alias("weight"), "held"))
+    booster = GBTClassifier(maxIter=params.max_trees, maxDepth=params.depth, stepSize=params.learning_rate,
+                            seed=params.seed, weightCol="weight", validationIndicatorCol="held")
+    tested = split.where("split = 'test'").join(stats, "symbol").select(
+        "symbol", "seq", "target", array_to_vector(scaled_features()).alias("features"))
+    scored = booster.fit(inputs).transform(tested)
+    return scored.select("symbol", "seq", "target", vector_to_array("probability")[1].alias("prob_up"))
+
+
+def pooled_direction_model(spark: SparkSession, tables_dir: str, params: PooledBoosting = PooledBoosting()) -> DataFrame:
+    """One classifier over all symbols; per-symbol and overall ('ALL') hold-out AUC."""
+    tested = materialize(pooled_scores(split_rows(feature_matrix(spark, tables_dir)), params))
     either = tested.withColumn("symbol", F.explode(F.array("symbol", F.lit("ALL"))))
     return auc_by_group(either, ["symbol"]).select(
         "symbol", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), F.col("auc").alias("test_auc"))

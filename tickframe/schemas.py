@@ -72,4 +72,4 @@ MARKET_ITEM = T.StructType([
     T.StructField("price_change_percentage_24h", T.StringType()),
     T.StructField("last_updated", T.StringType()),
 ])
-MARKET_PAGE = T.ArrayType(MARKET_ITEM)
+MARKET_PAGE = T.ArrayType(T.StringType())      # coins as JSON text
