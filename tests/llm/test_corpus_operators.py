@@ -201,6 +201,28 @@ def test_license_phrases_and_changed_notices(spark):
         ("cc-by", True, 3), ("cc-by", True, 5), ("mit", False, 0), ("reserved", True, 0)]
 
 
+def test_licences_equal_a_plain_scan(spark, tmp_path):
+    """Made-up texts of licence words; also notices with a word put in and a far stray pair of words."""
+    import re
+    rng = random.Random(3)
+    words = "cc by CC-BY general public license General all rights reserved licensed under the x é 2 0".split()
+    texts = [None, "", *(" ".join(rng.choices(words, k=rng.randint(1, 50))) for _ in range(200)),
+             "Licensed under CC BY-NC version 4.0", "Licensed under the Apache License, Version number 2.0",
+             "under the. " * 500 + "licensed under the apache license version 2.0" + " version 2" * 500]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in license_scan.document_licenses(spark, str(tmp_path)).collect()}
+    for k, text in enumerate(texts):
+        split = re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
+        hits = [(at, label) for label, phrase in (("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved"))
+                for at in range(len(split)) if split[at:at + phrase.count(" ") + 1] == phrase.split()]
+        places = [at for at, _ in hits]
+        r = found[k]
+        assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"]) == (
+            len(split), len(hits), min(places, default=None), max(places, default=None), ",".join(sorted({x for _, x in hits})))
+        assert set(filter(None, r["base_labels"].split(","))) <= set(r["labels"].split(",")) and 0 <= r["score"] <= 1
+    assert [found[len(texts) - k]["labels"] for k in (3, 2, 1)] == ["cc-by,cc-by-nc", "apache-2.0", "apache-2.0"]
+
+
 def test_personal_data_by_format_and_context(spark):
     text = "é😀 mail a.b@c.example.org, host 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111, call +1 (555) 555-0100."
     rows = [(1, text), (2, None), (3, "0" * 50_000)]
@@ -213,6 +235,51 @@ def test_personal_data_by_format_and_context(spark):
     assert [s["value"] for s in found[60]["context"]] == ["zx81Q7"] and not found[2]["email"]
 
 
+def test_contexts_of_addresses_reveal_other_identifiers(spark):
+    rows = [(k, f"For help, contact: {name}@mail.example") for k, name in enumerate(dict.fromkeys(prose(7, 400)), 1000)]
+    rows += [(50, "contact: zx81Q7"), (51, "contact: 123-45-6789, room 123456"), (52, "contact: AB12 3456 7890")]
+    # Values that a revealed context introduces make the next context reliable.
+    rows += [(100 + k, f"contact: id{k}77777 and member id{k}77777") for k in range(20)] + [(60, "member 998877")]
+    found = {r["doc_id"]: [s["value"] for s in r["context"]] for r in
+             personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[k] for k in (50, 51, 52, 60)] == [["zx81Q7"], ["123-45-6789"], ["AB12 3456 7890"], ["998877"]]
+
+
+def plain_personal_data(text):
+    """Spans ``kind:start:stop`` by format, found with Python's own expressions."""
+    import re
+    text, out = text or "", []
+    digits = lambda v: [int(c) for c in v if c.isdigit() and c.isascii()]
+
+    def luhn(v):
+        found = digits(v)[::-1]
+        return 16 <= len(found) <= 19 and sum(sum(divmod(d * (1 + k % 2), 10)) for k, d in enumerate(found)) % 10 == 0
+
+    for kind, pattern, holds in (
+            ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+            ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) <= 255 for x in v.split("."))),
+            ("card", r"[0-9]([\x20-]?[0-9])+", luhn),
+            ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15)):
+        out += [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text) if holds(m[0])]
+    return out
+
+
+def test_formats_equal_plain_expressions(spark, tmp_path):
+    """The stored result of made-up texts, its columns included."""
+    import hashlib
+    rng = random.Random(8)
+    parts = ["a.b@c.example.org", "x@y", "@", "1.2.3.4", "1.2.3.4.5", "999.1.1.1", "00000000255.0.0.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 555-0100",
+             "+12", "+", ".", "-", " ", " ", "é", "😀", "word", "12", "deadbeefdeadbeef00", "\n", "%"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(300))]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in personal_data.document_personal_data(spark, str(tmp_path)).collect():
+        spans = plain_personal_data(texts[r["doc_id"]])
+        assert [r[f"n_{kind}"] for kind in ("email", "ip", "card", "phone")] == [
+            sum(s.startswith(kind) for s in spans) for kind in ("email", "ip", "card", "phone")]
+        assert r["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert r["spans"].split(",")[:len(spans)] == (spans or [""])[:len(spans)]
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for result in (near_duplicates.near_duplicates(empty), repeated_passages.without_repeats(empty), mixing.mix(empty),

@@ -3,8 +3,8 @@
 Texts and notice templates are described by their rolling 2-word hashes. A hash that a text
 shares with a template votes for the diagonal on which it lies, the place in the text less
 the place in the template. A verbatim copy puts all its votes on one diagonal; words added
-or left out move the rest to a neighbouring one, so neighbours are merged before the span is
-verified against the whole template.
+or left out move the rest to a neighbouring one, so the votes of neighbours are merged before
+the span is verified against the whole template. Votes are bits, one for each place in a template.
 """
 
 from __future__ import annotations
@@ -27,16 +27,26 @@ NOTICES = {
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted "
             "provided that the following conditions are met"],
     "cc-by": ["this work is licensed under a creative commons attribution 4 0 international license"],
-    "cc-by-nc": ["licensed under cc by nc 4 0"],
+    "cc-by-nc": ["licensed under cc by nc 4 0",
+                 "this work is licensed under a creative commons attribution noncommercial 4 0 international license"],
+    "cc-by-sa": ["this work is licensed under a creative commons attribution sharealike 4 0 international license"],
+    "cc0": ["to the extent possible under law the author has waived all copyright and related or neighboring rights "
+            "to this work"],
+    "epl-2.0": ["made available under the terms of the eclipse public license 2 0"],
     "gpl": ["this program is free software you can redistribute it and or modify it under the terms of the "
             "gnu general public license as published by the free software foundation",
             "licensed under the gnu general public license version 3"],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is "
+            "hereby granted provided that the above copyright notice and this permission notice appear in all copies"],
+    "lgpl": ["you can redistribute it and or modify it under the terms of the gnu lesser general public license"],
     "mit": ["released under the mit license",
             "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files"],
+    "unlicense": ["this is free and unencumbered software released into the public domain"],
     "mpl-2.0": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
 }
-SLACK = 3               # how far merged diagonals may lie apart, in words
+SLACK = 3               # how far apart from its diagonal a notice's votes may lie, in words
+LONGEST = 64            # 2-word windows of a template, a bit each
 VERIFIED = 0.8          # share of a notice's 2-word windows that its span must show
 FILTER_WORDS = 1024     # 64-bit words of the filter that most hashes of a text fail
 
@@ -81,9 +91,11 @@ def license_spans(docs: DataFrame, phrases: dict[str, list[str]] = PHRASES,
 
     The first has ``row`` (a number of the row), ``doc_id`` and ``n_words``. The second has ``row``,
     ``label``, ``exact``, ``start`` and ``stop`` (word numbers from 0, stop exclusive) and ``share`` of
-    the template that the span shows. A null text has no words. Templates need two words.
+    the template that the span shows. A null text has no words. Templates need 2 to 65 words.
     """
     templates = materialize(template_grams(docs.sparkSession, phrases, notices))
+    if not templates.where(~F.col("grams").between(1, LONGEST)).isEmpty():
+        raise ValueError("a template needs 2 to 65 words")
     known = [r["gram"] for r in templates.select("gram").distinct().collect()]
     hits = F.filter(_rolling(F.col("words")), lambda hit: _may_match(hit["gram"], known))
     rows = materialize(docs.select("doc_id", words_of(F.col("text")).alias("words"))
@@ -91,21 +103,23 @@ def license_spans(docs: DataFrame, phrases: dict[str, list[str]] = PHRASES,
                        ).withColumn("row", F.monotonically_increasing_id())
     votes = (rows.select("row", F.inline("hits")).join(F.broadcast(templates), "gram")  # as long as the templates
                  .groupBy("row", "template", "label", "exact", "grams", (F.col("place") - F.col("offset")).alias("diagonal"))
-                 .agg(F.collect_set("offset").alias("offsets")))
-    exact = (votes.where(F.col("exact") & (F.size("offsets") == F.col("grams")))
-                  .select("row", "label", "exact", F.col("diagonal").alias("start"),
-                          (F.col("diagonal") + F.col("grams") + 1).alias("stop"), F.lit(1.0).alias("share")))
+                 .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("offset"))).alias("seen"),
+                      F.min("place").alias("start"), (F.max("place") + 2).alias("stop")))
+    share = F.bit_count("seen") / F.col("grams")
+    exact = (votes.where(F.col("exact") & (share == 1))
+                  .select("row", "label", "exact", "start", "stop", F.lit(1.0).alias("share")))
+    # A notice shows up on every diagonal near its own; the one with the most votes around it stands for them.
     line = Window.partitionBy("row", "template").orderBy("diagonal")
+    near = line.rangeBetween(-SLACK, SLACK)
+    merged = votes.where(~F.col("exact")).select(
+        "row", "template", "label", "exact", "grams", "diagonal", F.bit_or("seen").over(near).alias("seen"),
+        F.min("start").over(near).alias("start"), F.max("stop").over(near).alias("stop")
+        ).withColumn("share", share).where(F.col("share") >= VERIFIED)
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(line) > SLACK, F.lit(True))
-    merged = (votes.where(~F.col("exact") & (F.size("offsets") > 1)).withColumn("apart", apart.cast("int"))
-                   .withColumn("run", F.sum("apart").over(line))
-                   .groupBy("row", "template", "label", "exact", "grams", "run")
-                   .agg(F.array_distinct(F.flatten(F.collect_list("offsets"))).alias("offsets"),
-                        F.min(F.col("diagonal") + F.array_min("offsets")).alias("start"),
-                        F.max(F.col("diagonal") + F.array_max("offsets") + 2).alias("stop")))
-    fuzzy = (merged.withColumn("share", F.size("offsets") / F.col("grams"))
-                   .where((F.col("share") >= VERIFIED) & (F.col("stop") - F.col("start") <= 2 * F.col("grams") + 2))
-                   .select("row", "label", "exact", "start", "stop", "share"))
+    fuzzy = (merged.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(line))
+                   .groupBy("row", "template", "label", "exact", "run")
+                   .agg(F.max_by(F.struct("start", "stop", "share"), F.struct("share", -F.col("diagonal"))).alias("best"))
+                   .select("row", "label", "exact", "best.*"))
     return rows.drop("hits"), exact.union(fuzzy)
 
 
