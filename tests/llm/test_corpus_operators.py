@@ -129,6 +129,14 @@ def test_shards_are_even_and_numbered(spark):
     assert found["size"].sum() == sum(len(t) + 8 for _, t in rows)
 
 
+def test_copies_of_a_text_share_a_shard_unless_they_outweigh_one(spark):
+    rows = [(k, " ".join(prose(k, 20))) for k in range(400)] + [(1000 + k, "the same text " * 8) for k in range(60)]
+    shards = lambda rows: [r["shard"] for r in sharding.shard_slots(spark.createDataFrame(rows, "doc_id long, text string"), 6).collect()
+                           if r["doc_id"] >= 1000]
+    assert len(set(shards(rows))) == 1
+    assert len(set(shards(rows + [(2000 + k, "the same text " * 8) for k in range(900)]))) >= 3
+
+
 def test_mix_meets_targets(spark):
     rows = [(k, " ".join(prose(k, 20 + k % 50)), "abcd"[k % 4] if k % 40 else "tiny") for k in range(1200)]
     plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()

@@ -16,12 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.corpus import read_documents
+from tickframe.llm.corpus import broadcast_if_small, read_documents
 
 UNDETERMINED = "und"
 GRAM_BITS = 18          # distinct n-grams are told apart by this many hash bits
 LANDMARKS = 48          # landmark texts per language
 SAMPLE = 400            # labelled texts per language that the regression is fitted on
+SPARE = 1.5             # texts drawn for each one wanted, as some have no letter
 RIDGE = 1e-3
 BATCH = 256
 
@@ -63,11 +64,20 @@ class LanguageModel:
 
 
 def labelled_sample(docs: DataFrame, learn: Column, rows: int) -> DataFrame:
-    """Up to ``rows`` texts of each language, drawn by a hash of the id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    usable = docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
-    return (usable.select("doc_id", "lang", "text").withColumn("nth", F.row_number().over(order))
-                  .where(F.col("nth") <= rows).select("lang", "text", "nth"))
+    """``(lang, nth, grams)`` of up to ``rows`` texts of each language, drawn by a hash of the id.
+
+    Languages are counted first, so that only texts with a low enough hash are read, and their
+    grams rather than the texts are sent on.
+    """
+    usable = docs.where(learn & F.col("lang").isNotNull())
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    sizes = broadcast_if_small(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")))
+    drawn = (usable.select("doc_id", "lang", "text", draw.alias("draw")).join(sizes, "lang")
+                   .where((F.col("draw") * F.col("texts") < SPARE * rows) & F.col("text").rlike(r"\p{L}")))
+    grams = F.pandas_udf(_present_grams, "array<int>")
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id", "grams")
+    return (drawn.select("lang", "draw", "doc_id", grams("text").alias("grams")).withColumn("nth", F.row_number().over(order))
+                 .where(F.col("nth") <= rows).select("lang", "nth", "grams"))
 
 
 def _present_grams(texts: pd.Series) -> pd.Series:
@@ -81,8 +91,7 @@ def fit_language_model(docs: DataFrame, learn: Column, sample: int = SAMPLE,
     Only the sampled texts' distinct gram slots reach the driver, at most 2**GRAM_BITS numbers
     each. Returns None if there is no labelled text.
     """
-    grams = F.pandas_udf(_present_grams, "array<int>")
-    rows = labelled_sample(docs, learn, sample).select("lang", "nth", grams("text").alias("grams")).collect()
+    rows = labelled_sample(docs, learn, sample).collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (r["lang"], r["nth"]))

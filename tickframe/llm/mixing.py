@@ -62,7 +62,7 @@ def _places(sized: DataFrame, seed: int) -> DataFrame:
     return (blocked.withColumn("place", F.row_number().over(inside) - 1)
                    .join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("step") == F.col("t"))
                          & (F.col("slice") == F.col("u")))
-                   .select("doc_id", "source", "size", (F.col("place") + F.col("rows_before")).alias("place")))
+                   .select("doc_id", "source", "size", "row", (F.col("place") + F.col("rows_before")).alias("place")))
 
 
 def _crossings(place: Column, rate: Column, source: Column, seed: int) -> Column:
@@ -72,33 +72,40 @@ def _crossings(place: Column, rate: Column, source: Column, seed: int) -> Column
     return F.least(crossed, F.ceil(rate)).cast("int")
 
 
+def _row_hash(docs: DataFrame) -> Column:
+    """Names a row by its id, text and source, each of which may be null."""
+    columns = [F.col(c) for c in ("doc_id", "text", "source")]
+    return F.xxhash64(*columns, *(c.isNull() for c in columns))
+
+
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, ceiling: float = MOST_REPEATS,
              seed: int = 11) -> DataFrame:
     """How often the mix takes each document.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. Returns one row per input row: ``doc_id``,
-    ``source``, ``size`` (words), ``source_size``, ``target`` (words its source should give) and
-    ``copies``, at most ``ceiling`` rounded up. The same seed gives the same mix. A null
+    ``source``, ``size`` (words), ``source_size``, ``target`` (words its source should give),
+    ``copies``, at most ``ceiling`` rounded up, and ``row``, a hash of the row's id, text and source. The same seed gives the same mix. A null
     source is a source like any other; documents without words are taken 0 times.
     """
-    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _row_hash(docs).alias("row")))
     targets = source_targets(sized, weights, ceiling).withColumnRenamed("source", "s")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     copies = F.when(F.col("size") > 0, _crossings(F.col("place"), rate, F.col("source"), seed)).otherwise(0)
     return (_places(sized, seed).join(targets, F.col("source").eqNullSafe(F.col("s")))
-            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies")))
+            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "row"))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, ceiling: float = MOST_REPEATS,
         seed: int = 11) -> DataFrame:
     """The mixed documents: every row of ``docs`` as often as the plan takes it.
 
-    Needs a ``doc_id`` that is unique where it is not null; rows without one are left out.
+    A row without an id is taken like any other, and so is each of several texts under one id. Rows
+    equal in id, text and source are each taken as often as they are on average, rounded.
     """
-    taken = mix_plan(docs, weights, ceiling, seed).where("copies > 0 and doc_id is not null")
-    times = broadcast_if_small(taken.select("doc_id", F.array_repeat(F.lit(True), F.col("copies")).alias("emitted")))
-    return (docs.select("doc_id", F.struct(*docs.columns).alias("document")).join(times, "doc_id")
-                .select("document", F.explode("emitted")).select("document.*"))
+    times = (mix_plan(docs, weights, ceiling, seed).groupBy("row").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
+             .where("copies > 0").select("row", F.array_repeat(F.lit(True), F.col("copies")).alias("emitted")))
+    return (docs.select(_row_hash(docs).alias("row"), F.struct(*docs.columns).alias("document"))
+                .join(broadcast_if_small(times), "row").select("document", F.explode("emitted")).select("document.*"))
 
 
 def mixed_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Dividing documents into shards of near-equal bytes by sampled splitters.
 
 Records are ordered by a hash of their text and then by id, so equal texts lie side by side
-and a text with very many copies can still be divided. A sample in which a record's chance
+and only a text whose copies outweigh a shard is divided. A sample in which a record's chance
 grows with its size gives quantile boundaries, many ranges to a shard. Every range is then
 measured exactly, and a range that would overfill its shard is subdivided at the record
 where the shard is full. What remains is one cut per shard: placing a record is a
@@ -80,17 +80,23 @@ def _longs(values: Iterable[int]) -> Column:
 def shard_cuts(numbered: DataFrame, shards: int) -> tuple[list[int], list[tuple[int, int]]]:
     """The shards that hold records, and the key at which each of them begins.
 
-    A cut inside the copies of one text moves to the first copy, unless they outweigh a range.
+    A cut inside the copies of one text moves to the nearer end of them, unless they outweigh a shard.
     """
     total = numbered.agg(F.sum("size")).first()[0] or 1
     middle = F.col("position") + F.col("size") / 2
     full = F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int")
-    firsts = sorted((r["shard"], r["key"]["content"], r["key"]["id"]) for r in
-                    numbered.groupBy(full.alias("shard")).agg(F.min("key").alias("key")).collect())
-    weights = dict(map(tuple, numbered.where(F.col("key.content").isin([c for _, c, _ in firsts]))
-                       .groupBy("key.content").agg(F.sum("size")).collect()))
-    limit = total / (shards * RANGES_PER_SHARD)
-    cuts = {(content, doc_id if weights[content] > limit else LOWEST): shard for shard, content, doc_id in firsts}
+    firsts = sorted((r["shard"], r["key"]["content"], r["key"]["id"], r["at"]) for r in numbered.groupBy(full.alias("shard")).agg(
+        F.min("key").alias("key"), F.min("position").alias("at")).collect())
+    copies = {r["content"]: r for r in numbered.where(F.col("key.content").isin([c for _, c, _, _ in firsts])).groupBy(
+        "key.content").agg(F.sum("size").alias("weight"), F.min("position").alias("start")).collect()}
+    cuts = {}
+    for shard, content, doc_id, at in firsts:
+        weight, start = copies[content]["weight"], copies[content]["start"]
+        if weight > total / shards:
+            cuts[content, doc_id] = shard
+        else:
+            # The next hash is the first that may follow the copies.
+            cuts[content + (2 * (at - start) > weight), LOWEST] = shard
     return list(cuts.values()), list(cuts)
 
 
