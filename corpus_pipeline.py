@@ -18,8 +18,13 @@ SIMILAR = 80            # percent of shared 5-word shingles from which documents
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: no text, or no letter in it."""
+    """Drop documents whose language can't be told: no text, or no letter in it.
+
+    If no document names its language, there is nothing to learn from, and those with a letter stay.
+    """
     model = language.fit_language_model(docs, ~language.held_out(F.col("doc_id")))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.identify(docs, model)["lang_pred"] != language.UNDETERMINED)
 
 
