@@ -190,7 +190,7 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int = T
     """
     named = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")),
                         F.col("text").cast("binary").alias("text"))
-    shards = materialize(hash_shards(frequent_terms(named, min_documents)))
+    shards = materialize(hash_shards(materialize(frequent_terms(named, min_documents))))
     counts = kept_counts(named, shards)
     totals = counts.groupBy("lang", "source").agg(F.sum("total").alias("total"))
     groups = (named.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
