@@ -151,12 +151,12 @@ def test_benchmark_leaks_match_exact_containment(spark, docs):
     items = {k: prose(100 + k, size) for k, size in enumerate((5, 7, 12, 40, 200))}
     changed = items[4][:90] + ["other"] + items[4][91:]
     holding = {1000 + k: prose(k, 900) + words + prose(k + 50, 900) for k, words in items.items()}
-    holding[2000] = prose(9, 30) + changed
+    holding |= {2000: prose(9, 30) + changed, 2001: ["few", "words!"], 2002: ["few", "words", "more"]}
     more = spark.createDataFrame([(k, " ".join(w).title()) for k, w in holding.items()], "doc_id long, text string")
     benchmark = spark.createDataFrame([*((k, " ".join(w)) for k, w in items.items()), (90, None), (91, "few words"), (None, "x")],
                                       "item_id long, text string")
     found = decontamination.benchmark_leaks(docs.select("doc_id", "text").union(more), benchmark)
-    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {*((1000 + k, k) for k in items), (2000, 4)}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {*((1000 + k, k) for k in items), (2000, 4), (2001, 91)}
 
 
 def test_quality_measures_and_policies(docs, texts):
@@ -201,6 +201,23 @@ def test_token_counts_match_exhaustive_search():
         assert trie[word.encode()] == -best("▁" + word)[1]
 
 
+def test_stored_probabilities_are_used_and_ranks_replaced():
+    stored = {"a": -1.25, "b": -2.0}
+    assert token_counts.piece_scores(stored) == stored
+    ranked = token_counts.piece_scores({"a": 0.0, "b": -1.0, "c": -2.0})
+    assert math.isclose(sum(map(math.exp, ranked.values())), 1) and ranked["a"] > ranked["b"] > ranked["c"]
+
+
+def test_tokens_of_odd_documents(spark, tmp_path):
+    """Null and empty texts have no tokens; a word counts the same wherever it stands."""
+    texts = [None, "", "  \n", "hello", "hello world", "world\thello hello", "\u4e16\u754c"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: (r.n_words, r.n_tokens) for r in token_counts.document_tokens(spark, str(tmp_path)).collect()}
+    assert [found[k] for k in range(3)] == [(0, 0)] * 3
+    hello, both = found[3][1], found[4][1]
+    assert found[5] == (3, both + hello) and found[6][0] == 1 and found[6][1] >= 1
+
+
 def test_license_phrases_and_changed_notices(spark):
     notice = license_scan.NOTICES["mit"][1].split()
     rows = [(1, "All rights  RESERVED. cc-by CC BY"), (2, " ".join(notice[:9] + ["really"] + notice[9:])), (3, None), (4, "all rights")]

@@ -26,13 +26,14 @@ PARTITIONS = ((1, 1, 1), (4, 2, 3), (8, 4, 4))
 def _with_shingles(texts: DataFrame, *keep: str) -> DataFrame:
     """``keep`` and ``shingles``: hashes of the 5-word shingles in order, whatever their case.
 
-    Words are runs of letters and digits. Texts of fewer than five words, or none, are left out.
+    Words are runs of letters and digits. A text of fewer than five words has one shingle, its whole
+    word sequence; a text without words, or no text, is left out.
     """
     words = texts.select(*keep, F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "").alias("words"))
     codes = words.select(*keep, F.transform("words", lambda word: F.xxhash64(word)).alias("codes"))
-    shingle = F.transform(F.sequence(F.lit(0), F.size("codes") - SHINGLE_WORDS), lambda at: F.xxhash64(
+    shingle = F.transform(F.sequence(F.lit(0), F.greatest(F.size("codes") - SHINGLE_WORDS, F.lit(0))), lambda at: F.xxhash64(
         *[F.get("codes", at + k) for k in range(SHINGLE_WORDS)]))
-    return codes.where(F.size("codes") >= SHINGLE_WORDS).select(*keep, shingle.alias("shingles"))
+    return codes.where(F.size("codes") > 0).select(*keep, shingle.alias("shingles"))
 
 
 def _minhashes(width: int, stride: int) -> Column:
@@ -47,9 +48,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, containment: float =
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``. Returns
     ``doc_id``, ``item_id`` and ``containment``: the share of the item's distinct shingles that
-    the document holds, where it is at least ``containment`` (0.8 or more). Items and documents
-    of fewer than five words, without text or without id have no pairs. Rows that repeat an
-    id count as one, with their highest containment.
+    the document holds, where it is at least ``containment`` (0.8 or more). An item of
+    fewer than five words is found in documents that consist of just these words. Rows without words
+    or without id have no pairs. Rows that repeat an id count as one, with their highest containment.
     """
     size = F.size("shingles")
     partition = sum((F.when(size >= least, 1).otherwise(0) for least, _, _ in PARTITIONS[1:]), F.lit(0))

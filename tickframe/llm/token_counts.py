@@ -24,17 +24,23 @@ UNKNOWN_COST = 10.0     # how much less likely than the rarest piece an unknown
 MAX_NODES = 800_000     # a fuller trie is started anew, which changes no result
 
 
-def read_vocabulary(path: str) -> dict[str, float]:
-    """Pieces of a SentencePiece model with log-probabilities.
+def piece_scores(stored: dict[str, float]) -> dict[str, float]:
+    """Log-probabilities of the pieces of a model, given in the order of their ids.
 
-    Model files for merges store ranks in place of probabilities; these become probabilities by
-    Zipf's law, in which the chance of a piece falls as one over its rank.
+    A unigram model stores them as its scores. A merge model stores ranks, which are whole numbers; these
+    become probabilities by Zipf's law, in which the chance of a piece falls as one over its rank.
     """
+    if not all(float(score).is_integer() for score in stored.values()):
+        return stored
+    total = math.log(sum(1 / rank for rank in range(1, len(stored) + 1)))
+    return {piece: -math.log(rank) - total for rank, piece in enumerate(stored, 1)}
+
+
+def read_vocabulary(path: str) -> dict[str, float]:
+    """Pieces of a SentencePiece model with log-probabilities (see ``piece_scores``)."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces = [model.id_to_piece(k) for k in range(model.get_piece_size())
-              if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k) or model.is_unused(k))]
-    total = math.log(sum(1 / rank for rank in range(1, len(pieces) + 1)))
-    return {piece: -math.log(rank) - total for rank, piece in enumerate(pieces, 1)}
+    return piece_scores({model.id_to_piece(k): model.get_score(k) for k in range(model.get_piece_size())
+                         if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k) or model.is_unused(k))})
 
 
 class WordTrie(dict):
@@ -105,5 +111,9 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts of all documents; the vocabulary defaults to the one in ``TOKENIZER_DIR``."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return token_counts(read_documents(spark, tables_dir), path)
+    if vocabulary is None:
+        folder = os.environ.get("TOKENIZER_DIR")
+        if not folder:
+            raise ValueError("name a SentencePiece model, or set TOKENIZER_DIR to the folder that holds piece_bpe_32k.model")
+        vocabulary = os.path.join(folder, "piece_bpe_32k.model")
+    return token_counts(read_documents(spark, tables_dir), vocabulary)
