@@ -20,9 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions.dates import utc_date
 from tickframe.session import materialize
 
 DEFAULT_BUCKET_SECONDS = 60
+STORED_DATE = "tick_date"       # partition column of tables that are split by UTC date
 
 
 def _cols(names: str | Sequence[str]) -> list[str]:
@@ -55,6 +57,28 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return df.groupBy(*keys).agg(picked.alias("_row")).select(*keys, "_row.*")
 
 
+def absent_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], time_col: str | None = None) -> DataFrame:
+    """The rows whose key ``stored`` does not hold; null keys are equal to each other.
+
+    With ``time_col``, one of the keys, only stored rows of the time that ``rows`` cover are read: the
+    touched dates of a table partitioned by date, otherwise the range from the first to the last time.
+    """
+    rows = materialize(rows)
+    if time_col:
+        if STORED_DATE in stored.columns:
+            dates = [r[0] for r in rows.select(utc_date(time_col)).distinct().collect()]
+            near = F.col(STORED_DATE).isin([d for d in dates if d is not None])
+            unknown = F.col(STORED_DATE).isNull() if None in dates else F.lit(False)
+        else:
+            first, last = rows.agg(F.min(F.unix_micros(time_col)), F.max(F.unix_micros(time_col))).first()
+            near = F.col(time_col).between(*[F.timestamp_micros(F.lit(t).cast("long")) for t in (first, last)])
+            unknown = F.col(time_col).isNull()
+        stored = stored.where(near | unknown)
+    held = stored.select(*[F.col(c).alias(f"_held_{c}") for c in keys])
+    same = [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in keys]
+    return rows.join(held, same, "left_anti")
+
+
 def small_side(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
     """Compute a narrow table of a few columns once; mark it for broadcasting if it has at most ``limit`` rows."""
     df = materialize(df)

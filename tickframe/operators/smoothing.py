@@ -132,10 +132,3 @@ def block_carries(ends: DataFrame, keys: Sequence[str], block_col: str,
         carry_cols[f"_c_{s.name}"] = F.coalesce(total, F.lit(0.0)) + seed_term
     return (blocks.withColumns(carry_cols).where("_sown")
                   .select(*keys, block_col, *carry_cols.keys()))
-
-
-def smooth_indexed(df: DataFrame, keys: Sequence[str], index_col: str,
-                   specs: Sequence[Smoothing], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """``smooth`` for a plain indexed series (no blocks assigned yet)."""
-    blocked = df.withColumn("_blk", F.floor(F.col(index_col) / block_rows).cast("long"))
-    return smooth(blocked, keys, index_col, specs, own_col=None, block_rows=block_rows).drop("_blk")

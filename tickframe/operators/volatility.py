@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.operators.asof import asof_join
 from tickframe.operators.series import halo_blocks, index_series, top_per_key
 from tickframe.session import materialize
 
@@ -127,36 +128,19 @@ def preceding_volatility(snapshots: DataFrame, key: str = "symbol") -> DataFrame
 def volatility_before(targets: DataFrame, history: DataFrame, key: str = "symbol") -> DataFrame:
     """``targets`` with ``volatility_index`` from the ``history`` rows of the symbol before each.
 
-    A target at time t sees the newest ``LOOKBACK`` history rows with a time
-    before t. Each target is matched to the last such history row by an
-    as-of step on the merged, time-ordered rows (targets sort before history
-    rows of the same time), then joined to that row's window list.
+    A target at time t sees the newest ``LOOKBACK`` history rows with a time before t: those that
+    end at the last row before t. Window lists are built only for the blocks that hold such rows.
     """
-    lists = indexed_snapshots(history.select(key, "seq", "fetched_at", "current_price"), key)
-    marks = targets.select(key, "fetched_at").distinct()
-    merged = (lists.select(key, "fetched_at", F.lit(1).alias("_h"), "i")
-                   .unionByName(marks.select(key, "fetched_at", F.lit(0).alias("_h"),
-                                             F.lit(None).cast("long").alias("i"))))
-    w = (Window.partitionBy(key, F.to_date("fetched_at")).orderBy("fetched_at", "_h")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    day_last = merged.withColumn("_e", F.max("i").over(w)).where(F.col("_h") == 0)
-    # Targets whose day has no earlier history row take the last row of earlier
-    # days: a running max over the (small) table of days, target days sorting
-    # before history days of the same date.
-    days = (lists.groupBy(key, F.to_date("fetched_at").alias("_d"))
-                 .agg(F.max("i").alias("_m"), F.lit(1).alias("_h"))
-                 .unionByName(marks.select(key, F.to_date("fetched_at").alias("_d"))
-                                   .distinct()
-                                   .select(key, "_d", F.lit(None).cast("long").alias("_m"),
-                                           F.lit(0).alias("_h"))))
-    earlier = Window.partitionBy(key).orderBy("_d", "_h").rowsBetween(
-        Window.unboundedPreceding, -1)
-    before_day = (days.withColumn("_pm", F.max("_m").over(earlier))
-                      .where(F.col("_h") == 0).select(key, "_d", "_pm"))
-    resolved = (day_last.withColumn("_d", F.to_date("fetched_at"))
-                        .join(before_day, [key, "_d"], "left")
-                        .select(key, "fetched_at", F.coalesce("_e", "_pm").alias("_e")))
-    with_vol = with_volatility(
-        resolved.join(lists.select(key, F.col("i").alias("_e"), "_vol_list"), [key, "_e"], "left"),
-        "_vol_list", F.col("_e"), "volatility_index").select(key, "fetched_at", "volatility_index")
+    series = materialize(index_series(history.select(key, "seq", "fetched_at", "current_price"), key, "fetched_at",
+                                      tiebreak=["seq"], count_col=None, bucket_seconds=3600))
+    ends = materialize(asof_join(targets.select(key, "fetched_at").distinct(), series, key, "fetched_at", "fetched_at",
+                                 ["i"], "_last", inclusive=False)
+                       .select(key, "fetched_at", F.col("_last.i").alias("_e")))
+    # A window reaches back into the block before its own.
+    block = F.floor(F.col("_e") / BLOCK_ROWS)
+    wanted = ends.where("_e is not null").select(key, F.explode(F.array(block, block - 1)).alias("_part")).distinct()
+    near = series.withColumn("_part", F.floor(F.col("i") / BLOCK_ROWS)).join(wanted, [key, "_part"], "left_semi")
+    lists = window_lists(near.drop("_part"), key).select(key, F.col("i").alias("_e"), "_vol_list")
+    with_vol = with_volatility(ends.join(lists, [key, "_e"], "left"), "_vol_list", F.col("_e"), "volatility_index").select(
+        key, "fetched_at", "volatility_index")
     return targets.join(with_vol, [key, "fetched_at"], "left")

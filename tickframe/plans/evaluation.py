@@ -15,7 +15,7 @@ from tickframe.functions.numbers import round_half_even
 from tickframe.operators.indicators import add_labels
 from tickframe.operators.metrics import auc_by_group, classification_counts, report_rows
 from tickframe.operators.series import index_series
-from tickframe.plans.features import FEATURE_MATRIX_SQL, feature_matrix, load_series
+from tickframe.plans.features import FEATURE_MATRIX_SQL, feature_matrix, feature_rows, indicator_table, load_series
 from tickframe.schemas import FEATURE_COLUMNS
 from tickframe.session import materialize
 from tickframe.sources.tables import read_table
@@ -40,14 +40,19 @@ def split_rows(features: DataFrame, train_share: float = TRAIN_SHARE) -> DataFra
     return rows.withColumn("split", F.when(F.col("i") < cut, "train").otherwise("test"))
 
 
+def label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature matrix without its features, for jobs that need only its rows and labels."""
+    rows = feature_rows(indicator_table(spark, tables_dir, shared=False))
+    return materialize(rows.select("symbol", "fetched_at", "target", "label_known"))
+
+
 def train_rows(features: DataFrame) -> DataFrame:
     return split_rows(features).where(F.col("split") == "train")
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-ordered train and test split of each symbol's labelled feature rows."""
-    return split_rows(feature_matrix(spark, tables_dir)).select(
-        "symbol", "fetched_at", "i", "n", "split")
+    return split_rows(label_rows(spark, tables_dir)).select("symbol", "fetched_at", "i", "n", "split")
 
 
 def balance(train: DataFrame, key: str = "symbol") -> DataFrame:
@@ -65,7 +70,7 @@ def balance(train: DataFrame, key: str = "symbol") -> DataFrame:
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-symbol label shares of the training rows and the positive-class weight."""
-    return balance(train_rows(feature_matrix(spark, tables_dir)))
+    return balance(train_rows(label_rows(spark, tables_dir)))
 
 
 def scaling(train: DataFrame, key: str = "symbol") -> DataFrame:
@@ -114,7 +119,7 @@ def fold_rows(train: DataFrame, folds: int = FOLDS,
 
 def expanding_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five expanding-window validation folds inside each symbol's training rows."""
-    return fold_rows(train_rows(feature_matrix(spark, tables_dir))).select(
+    return fold_rows(train_rows(label_rows(spark, tables_dir))).select(
         "symbol", "fold", "fetched_at", "i", "role")
 
 

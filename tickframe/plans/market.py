@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.dates import utc_date
+from tickframe.operators.asof import asof_join
+from tickframe.operators.quantiles import exact_median
 from tickframe.operators.series import first_per_key, index_series, newest_per_key, small_side, top_per_key
 from tickframe.sources.tables import read_table
 
@@ -68,6 +70,34 @@ def latest_prices(ticks: DataFrame) -> DataFrame:
     return newest_per_key(priced, "symbol", "fetched_at", "seq").select("symbol", F.col("current_price").alias("price"))
 
 
+MATCH_SECONDS = 3600            # a snapshot is compared with a tick at most this much older
+TRADED_DEVIATION = 0.05
+
+
+def coin_symbol_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which listed coins are the ones traded under their symbol.
+
+    Several coins may share a symbol. Each snapshot's price is compared with the newest tick of its
+    symbol; a coin whose median deviation is small is the one traded, others must stay out of its history.
+    """
+    def priced(rows: DataFrame) -> DataFrame:
+        return rows.where("current_price is not null and current_price <> 0")
+
+    ticks = read_table(spark, tables_dir, "market_ticks", ["seq", "symbol", "fetched_at", "current_price"])
+    coin = F.struct("coin_id", "symbol").alias("coin")
+    snapshots = read_table(spark, tables_dir, "market_snapshots", ["coin_id", "symbol", "fetched_at", "current_price"])
+    found = asof_join(priced(snapshots), priced(dedup_ticks(ticks)), "symbol", "fetched_at", "fetched_at",
+                      ["current_price"], "tick")
+    recent = found.where(F.unix_micros("fetched_at") - F.col("tick.micros") <= MATCH_SECONDS * 1_000_000)
+    deviation = F.abs(F.col("current_price") / F.col("tick.current_price") - 1)
+    medians = exact_median(recent.select(coin, deviation.alias("deviation")), "coin", "deviation")
+    verdict = (F.when(F.col("median") <= TRADED_DEVIATION, "traded")
+                .when(F.col("median") > TRADED_DEVIATION, "other").otherwise("unknown"))
+    return snapshots.select(coin).distinct().join(medians, "coin", "left").select(
+        "coin.*", F.coalesce("n", F.lit(0)).cast("long").alias("n_compared"),
+        F.col("median").alias("median_deviation"), verdict.alias("verdict"))
+
+
 def symbol_list(ticks: DataFrame) -> DataFrame:
     """Distinct symbols in code-point order with a 1-based ``ordinal``.
 
@@ -90,16 +120,6 @@ def distinct_symbols(spark: SparkSession, tables_dir: str,
 CHART_AS_OF = "2026-05-18 00:00:00 UTC"
 
 
-def newest_midnight(ticks: DataFrame) -> Column:
-    """The first UTC midnight after the newest stored tick, as an ``as_of`` for live data.
-
-    One scalar is fetched; it is computed in epoch seconds, so neither the
-    session nor the Python time zone matters.
-    """
-    newest = ticks.agg(F.max(F.unix_seconds("fetched_at")).alias("t")).first()["t"] or 0
-    return F.timestamp_seconds(F.lit((newest // 86400 + 1) * 86400))
-
-
 def as_of_column(value: datetime | str | Column) -> Column:
     """A timestamp literal from text (read in the session zone), a datetime or a column."""
     if isinstance(value, Column):
@@ -112,7 +132,7 @@ def series_range(spark: SparkSession, tables_dir: str, symbols: Sequence[str] |
     """Ticks of the chosen symbols from ``as_of - hours`` on, as stored.
 
     ``symbols`` defaults to the default selection of ``distinct_symbols``;
-    for live data pass ``newest_midnight(ticks)`` as ``as_of``. Both filters reach the parquet scan.
+    for live data pass the current time as ``as_of``. Both filters reach the parquet scan.
     """
     ticks = read_table(spark, tables_dir, "market_ticks",
                        ["seq", "symbol", "fetched_at", "current_price", "total_volume"])
@@ -265,3 +285,18 @@ SELECT fetched_at, rank, coin_id, symbol, name, current_price, market_cap
 FROM (SELECT *, CAST(row_number() OVER (PARTITION BY fetched_at
                                         ORDER BY market_cap DESC NULLS LAST, coin_id) AS INTEGER) AS rank
       FROM market_snapshots) WHERE rank BETWEEN 1 AND 10"""
+
+COIN_SYMBOL_MATCH_SQL = """
+WITH series AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, fetched_at ORDER BY seq) AS copy FROM market_ticks)
+  WHERE copy = 1 AND current_price <> 0),
+compared AS (
+  SELECT s.coin_id, s.symbol, abs(s.current_price / t.current_price - 1) AS deviation
+  FROM (SELECT * FROM market_snapshots WHERE current_price <> 0) s
+  ASOF JOIN series t ON s.symbol = t.symbol AND s.fetched_at >= t.fetched_at
+  WHERE s.fetched_at - t.fetched_at <= INTERVAL 1 HOUR),
+medians AS (SELECT coin_id, symbol, count(*) AS n, median(deviation) AS m FROM compared GROUP BY ALL)
+SELECT c.coin_id, c.symbol, coalesce(n, 0) AS n_compared, m AS median_deviation,
+       CASE WHEN m <= 0.05 THEN 'traded' WHEN m > 0.05 THEN 'other' ELSE 'unknown' END AS verdict
+FROM (SELECT DISTINCT coin_id, symbol FROM market_snapshots) c
+LEFT JOIN medians ON c.coin_id IS NOT DISTINCT FROM medians.coin_id AND c.symbol IS NOT DISTINCT FROM medians.symbol"""

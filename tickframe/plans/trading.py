@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.dates import utc_date
+from tickframe.operators.asof import asof_join
 from tickframe.operators.indicators import price_series
 from tickframe.operators.metrics import auc_by_group
-from tickframe.operators.series import DEFAULT_BUCKET_SECONDS, time_bucket
 from tickframe.plans.backtest import compound, summarise, trips_from_slice
 from tickframe.plans.evaluation import EVAL_START_SHARE, MIN_EVAL_ROWS, numbered
 from tickframe.plans.features import feature_rows, indicator_table
@@ -91,22 +91,10 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, out_dir: str | N
 def signal_outcomes(signals: DataFrame, ticks: DataFrame) -> DataFrame:
     """Signals with ``up``: whether the price ``horizon`` ticks after the signal's base is higher.
 
-    The base is the symbol's newest priced tick at the signal's time. It is sought in the signal's
-    own stretch of time first, and else taken from the stretches before, so no task sorts a whole symbol.
+    The base is the symbol's newest priced tick at the signal's time.
     """
     series = materialize(price_series(ticks).select("symbol", "fetched_at", "i", "current_price"))
-    point = F.struct("i", "current_price")
-    events = (series.select("symbol", F.col("fetched_at").alias("at"), point.alias("tick"), F.lit(None).alias("signal"))
-              .union(signals.select("symbol", "predicted_at", F.lit(None), F.struct(*signals.columns)))
-              .withColumn("stretch", time_bucket("at", DEFAULT_BUCKET_SECONDS)))
-    before = Window.partitionBy("symbol").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = events.groupBy("symbol", "stretch").agg(F.max("tick").alias("_t")).select(
-        "symbol", "stretch", F.max("_t").over(before).alias("_carried"))
-    # A range frame takes in ticks of the signal's very time.
-    within = Window.partitionBy("symbol", "stretch").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    based = (events.withColumn("_own", F.max("tick").over(within)).where("signal is not null")
-                   .join(carried, ["symbol", "stretch"])
-                   .select("signal.*", F.coalesce("_own", "_carried").alias("_base")))
+    based = asof_join(signals, series, "symbol", "predicted_at", "fetched_at", ["i", "current_price"], "_base")
     ahead = series.select("symbol", F.col("i").alias("_i"), F.col("current_price").alias("_later"))
     return (based.withColumn("_i", F.col("_base.i") + F.col("horizon")).join(ahead, ["symbol", "_i"])
                  .select(*signals.columns, (F.col("_later") > F.col("_base.current_price")).alias("up")))
