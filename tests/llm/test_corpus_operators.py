@@ -321,3 +321,16 @@ def test_odd_rows_keep_their_columns(docs):
     assert sharded.columns == docs.columns and sharded.count() == docs.count()
     for result in (sharding.shard_slots(docs, 4), mixing.mix_plan(docs), personal_data.personal_data(docs), license_scan.license_spans(docs)[0]):
         assert result.count() == docs.count()
+
+
+def test_pairs_just_at_the_threshold_are_found(spark):
+    """Two changed words leave 114 of 134 shingles (0.851) in texts of 128 words, 113 of 133 (0.8496) in texts of 127."""
+    rows = []
+    for k in range(1000):
+        words = [f"w{k}x{n}" for n in range(128 if k < 800 else 127)]
+        changed = [*words]
+        changed[30], changed[80] = "other", "another"
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    linked = {r["doc_id"] // 2 for r in found if not r["kept"]}
+    assert linked == set(range(800))
