@@ -71,3 +71,14 @@ def test_reset_clears_only_chosen_accounts(spark, sf001):
         assert read_table(spark, out, name).count() == others_before.count()
     states = read_table(spark, out, "paper_portfolio").where(F.col("account_id").isin(1, 2))
     assert states.count() == 2
+
+
+def test_cycle_jobs_return_only_what_they_append(spark, sf001):
+    newest = {name: read_table(spark, sf001, name).agg(F.max("seq")).first()[0] for name in ("paper_trades", "paper_portfolio")}
+    fills = ledger.paper_trading_cycle(spark, sf001).toPandas()
+    cycle = ledger.Cycle(spark, sf001)
+    assert len(fills) == cycle.fills().count() > 0
+    assert fills["seq"].min() > newest["paper_trades"] and fills["seq"].is_unique and fills["executed_at"].nunique() == 1
+    states = ledger.ledger_append(spark, sf001).toPandas()
+    assert sorted(states["account_id"]) == sorted(r.account_id for r in cycle.accounts.collect())
+    assert states["seq"].min() > newest["paper_portfolio"]

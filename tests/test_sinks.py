@@ -53,3 +53,12 @@ def test_partitioned_stores(spark, sf001, tmp_path):
     assert summary.count() == backtest.strategy_summary(spark, sf001).count()
     trips = spark.read.parquet(str(tmp_path / "bt" / "round_trips.parquet"))
     assert trips.where(F.col("exited_at").isNotNull() & F.col("cash").isNull()).count() == 0
+
+
+def test_backfilled_snapshots_keep_their_rows(spark, odd, tmp_path):
+    from conftest import assert_frames_match
+    ingest.write_backfilled_snapshots(spark, odd, str(tmp_path / "snapshots"))
+    written = spark.read.parquet(str(tmp_path / "snapshots"))
+    columns = ["seq", "coin_id", "symbol", "fetched_at", "volatility_index"]
+    assert_frames_match(written.select(*columns).toPandas(), ingest.snapshot_volatility_backfill(spark, odd).toPandas(),
+                        columns)
