@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.dates import utc_date
 from tickframe.operators.asof import asof_join
+from tickframe.operators.correlation import pairwise_correlation
 from tickframe.operators.quantiles import exact_median
 from tickframe.operators.series import first_per_key, index_series, newest_per_key, small_side, top_per_key
 from tickframe.sources.tables import read_table
@@ -98,6 +99,40 @@ def coin_symbol_match(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("median").alias("median_deviation"), verdict.alias("verdict"))
 
 
+def hourly_returns(ticks: DataFrame) -> DataFrame:
+    """``symbol, hour, value``: the change of each hour's last price from that of the hour directly before."""
+    series = dedup_ticks(ticks.where("symbol is not null and fetched_at is not null")).where("current_price is not null")
+    closes = series.groupBy("symbol", F.expr("unix_micros(fetched_at) div 3600000000").alias("hour")).agg(
+        F.max_by("current_price", "fetched_at").alias("close"))
+    before = F.lag(F.struct("hour", "close")).over(Window.partitionBy("symbol").orderBy("hour"))
+    return closes.withColumn("before", before).where("before.hour = hour - 1 and before.close <> 0").select(
+        "symbol", "hour", (F.col("close") / F.col("before.close") - 1).alias("value"))
+
+
+def symbol_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly the hourly returns of each pair of symbols move together.
+
+    Helps to choose positions that don't all fall at once.
+    """
+    ticks = read_table(spark, tables_dir, "market_ticks", ["seq", "symbol", "fetched_at", "current_price"])
+    return pairwise_correlation(hourly_returns(ticks), "symbol", "hour", "value").withColumnRenamed("n", "n_hours")
+
+
+SYMBOL_CORRELATION_SQL = """
+WITH series AS (
+  SELECT * FROM market_ticks QUALIFY row_number() OVER (PARTITION BY symbol, fetched_at ORDER BY seq) = 1),
+closes AS (
+  SELECT symbol, epoch_us(fetched_at) // 3600000000 AS hour, arg_max(current_price, fetched_at) AS close
+  FROM series WHERE current_price IS NOT NULL GROUP BY ALL),
+returns AS (
+  SELECT b.symbol, b.hour, b.close / a.close - 1 AS r
+  FROM closes a JOIN closes b ON a.symbol = b.symbol AND b.hour = a.hour + 1 WHERE a.close <> 0)
+SELECT x.symbol AS symbol_a, y.symbol AS symbol_b, count(*) AS n_hours,
+       CASE WHEN min(x.r) < max(x.r) AND min(y.r) < max(y.r) THEN corr(x.r, y.r) END AS correlation
+FROM returns x JOIN returns y ON x.hour = y.hour AND x.symbol < y.symbol
+GROUP BY ALL"""
+
+
 def symbol_list(ticks: DataFrame) -> DataFrame:
     """Distinct symbols in code-point order with a 1-based ``ordinal``.
 
