@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.numbers import round_half_even
-from tickframe.operators.series import index_series, last_per_key, top_per_key
+from tickframe.operators.series import absent_rows, index_series, last_per_key, top_per_key
 from tickframe.plans.market import as_of_column, latest_prices
+from tickframe.session import fresh_dir, materialize
 from tickframe.sources.tables import read_table
 
 STARTING_CASH = 10_000.0
@@ -48,6 +49,20 @@ POSITION_COLUMNS = ["account_id", "symbol", "quantity", "entry_price", "entry_co
 
 # ---------------------------------------------------------------- read views
 
+def stored_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The open positions: ``paper_positions`` with the recorded changes applied.
+
+    A change without a quantity closes the position. Changes count once their cycle's account states are stored.
+    """
+    positions, changes = (read_table(spark, tables_dir, name) for name in ("paper_positions", "paper_position_changes"))
+    if not changes.inputFiles():
+        return positions
+    cycles = read_table(spark, tables_dir, "paper_portfolio").select("account_id", "seq", F.col("updated_at").alias("changed_at"))
+    newest = last_per_key(changes.join(cycles, ["account_id", "changed_at"]), ["account_id", "symbol"], ["seq"])
+    return positions.join(newest, ["account_id", "symbol"], "left_anti").select(*positions.columns).unionByName(
+        newest.where("quantity is not null").select(*positions.columns))
+
+
 def latest_states(portfolio: DataFrame) -> DataFrame:
     """The highest-``seq`` state row of every account, all columns."""
     return last_per_key(portfolio, ["account_id"], ["seq"])
@@ -71,7 +86,7 @@ def recent_trades(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFram
 
 def open_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open positions of every account, rank 1 the most recently opened."""
-    positions = read_table(spark, tables_dir, "paper_positions", POSITION_COLUMNS)
+    positions = stored_positions(spark, tables_dir).select(*POSITION_COLUMNS)
     w = Window.partitionBy("account_id").orderBy(F.col("opened_at").desc_nulls_last(),
                                                  F.col("symbol").asc_nulls_last())
     return positions.withColumn("rank", F.row_number().over(w)).select(
@@ -124,7 +139,7 @@ def marks(positions: DataFrame, prices: DataFrame) -> DataFrame:
 
 def position_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every open position marked to the latest stored price, with value and profit."""
-    positions = read_table(spark, tables_dir, "paper_positions", POSITION_COLUMNS)
+    positions = stored_positions(spark, tables_dir).select(*POSITION_COLUMNS)
     ticks = read_table(spark, tables_dir, "market_ticks",
                        ["symbol", "seq", "fetched_at", "current_price"])
     value = F.col("quantity") * F.col("current_price")
@@ -138,7 +153,7 @@ def position_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trader's status view: positions at the latest price (entry price if none), rounded."""
-    positions = read_table(spark, tables_dir, "paper_positions", POSITION_COLUMNS)
+    positions = stored_positions(spark, tables_dir).select(*POSITION_COLUMNS)
     ticks = read_table(spark, tables_dir, "market_ticks",
                        ["symbol", "seq", "fetched_at", "current_price"])
     price = F.coalesce("current_price", "entry_price")
@@ -184,7 +199,7 @@ def valuation(cash: DataFrame, positions: DataFrame, prices: DataFrame) -> DataF
 def portfolio_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total value, positions value and profit of every account at the latest prices."""
     portfolio = read_table(spark, tables_dir, "paper_portfolio", ["account_id", "seq", "cash"])
-    positions = read_table(spark, tables_dir, "paper_positions", POSITION_COLUMNS)
+    positions = stored_positions(spark, tables_dir).select(*POSITION_COLUMNS)
     ticks = read_table(spark, tables_dir, "market_ticks",
                        ["symbol", "seq", "fetched_at", "current_price"])
     cash = current_cash(portfolio, account_ids(portfolio, positions))
@@ -340,7 +355,7 @@ class Cycle:
             self.as_of = as_of_column(as_of)
             self.current = current_signals(signals, self.as_of)
         self.portfolio = read_table(spark, tables_dir, "paper_portfolio")
-        self.positions = read_table(spark, tables_dir, "paper_positions", POSITION_COLUMNS)
+        self.positions = stored_positions(spark, tables_dir).select(*POSITION_COLUMNS)
         self.accounts = account_ids(self.portfolio, self.positions)
         self.cash = current_cash(self.portfolio, self.accounts)
         self.risk = risk_exit_rows(self.positions, self.current)
@@ -418,49 +433,74 @@ def _numbered(rows: DataFrame, first_seq: int, order: Sequence[str],
         col, (F.monotonically_increasing_id() + first_seq).cast("long"))
 
 
+def cycle_rows(spark: SparkSession, tables_dir: str, cycle: Cycle, prices: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The fills, account states and equity points that a cycle adds, by table, stamped with its time."""
+    prices = cycle.cycle_prices() if prices is None else prices
+    states = cycle.states(prices).cache()
+    fills = cycle.fills().withColumn("_o", F.when(F.col("side") == "SELL", 0).otherwise(1))
+    added = {}
+    for name, rows, time, order in (("paper_trades", fills, "executed_at", ["_o", "account_id", "symbol"]),
+                                    ("paper_portfolio", states, "updated_at", ["account_id"]),
+                                    ("paper_equity", states, "recorded_at", ["account_id"])):
+        stored = read_table(spark, tables_dir, name)
+        added[name] = _numbered(rows.withColumn(time, cycle.as_of), _next_seq(stored), order).select(*stored.columns)
+    return added
+
+
+def _with_ids(positions: DataFrame, old: DataFrame) -> DataFrame:
+    """``positions`` with the ids that they have in ``old``, and new ones for those just opened."""
+    first_id = (old.agg(F.max("position_id").alias("m")).first()["m"] or 0) + 1
+    with_ids = positions.join(old.select("account_id", "symbol", "position_id"), ["account_id", "symbol"], "left")
+    opened = _numbered(with_ids.where("position_id is null").drop("position_id"), first_id, ["account_id", "symbol"],
+                       "position_id")
+    return with_ids.where("position_id is not null").select(*old.columns).unionByName(opened.select(*old.columns))
+
+
 def append_cycle(spark: SparkSession, tables_dir: str, cycle: Cycle, out_dir: str,
                  prices: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Append a cycle's fills, account states and equity points, stamped with its time.
+    """Write complete new versions of the four ledger tables, the cycle's rows included, under ``out_dir``.
 
-    Writes complete new versions of the four ledger tables under ``out_dir``
-    (``out_dir/<table>.parquet``) and returns the appended rows by table.
+    Returns the appended rows by table. ``record_cycle`` writes only these.
     """
-    trades = read_table(spark, tables_dir, "paper_trades")
-    portfolio = cycle.portfolio
-    equity = read_table(spark, tables_dir, "paper_equity")
-    prices = cycle.cycle_prices() if prices is None else prices
-    states = cycle.states(prices).cache()
-
-    new_trades = _numbered(
-        cycle.fills().withColumn("executed_at", cycle.as_of)
-             .withColumn("_o", F.when(F.col("side") == "SELL", 0).otherwise(1)),
-        _next_seq(trades), ["_o", "account_id", "symbol"]).select(*trades.columns)
-    new_states = _numbered(states.withColumn("updated_at", cycle.as_of), _next_seq(portfolio),
-                           ["account_id"]).select(*portfolio.columns)
-    new_equity = _numbered(states.withColumn("recorded_at", cycle.as_of), _next_seq(equity),
-                           ["account_id"]).select(*equity.columns)
-    appended = {"paper_trades": new_trades, "paper_portfolio": new_states,
-                "paper_equity": new_equity}
-    for name, base in (("paper_trades", trades), ("paper_portfolio", portfolio),
-                       ("paper_equity", equity)):
-        base.unionByName(appended[name]).write.parquet(
-            f"{out_dir}/{name}.parquet")
-    positions = cycle.new_positions
-    old = read_table(spark, tables_dir, "paper_positions")
-    ids = old.select("account_id", "symbol", "position_id")
-    first_id = (old.agg(F.max("position_id").alias("m")).first()["m"] or 0) + 1
-    with_ids = positions.join(ids, ["account_id", "symbol"], "left")
-    kept = with_ids.where(F.col("position_id").isNotNull())
-    opened = _numbered(with_ids.where(F.col("position_id").isNull()).drop("position_id"),
-                       first_id, ["account_id", "symbol"], "position_id")
-    kept.select(*old.columns).unionByName(opened.select(*old.columns)).write.parquet(f"{out_dir}/paper_positions.parquet")
+    appended = cycle_rows(spark, tables_dir, cycle, prices)
+    for name, rows in appended.items():
+        read_table(spark, tables_dir, name).unionByName(rows).write.parquet(f"{out_dir}/{name}.parquet")
+    _with_ids(cycle.new_positions, stored_positions(spark, tables_dir)).write.parquet(f"{out_dir}/paper_positions.parquet")
     return appended
 
 
+def record_cycle(spark: SparkSession, tables_dir: str, cycle: Cycle, out_dir: str) -> DataFrame:
+    """Add only a cycle's rows to the ledger tables under ``out_dir``; returns its account states.
+
+    With ``tables_dir`` as ``out_dir`` the ledger grows in place, whatever its length, and no stored file
+    changes. Positions that were opened or closed go to ``paper_position_changes`` (see ``stored_positions``).
+    The account states are written last and put the cycle in force: if it was cut short, running it again
+    adds what is missing, and a cycle that is in force is not recorded twice.
+    """
+    recorded = read_table(spark, out_dir, "paper_portfolio").where(F.col("updated_at") == cycle.as_of)
+    if not recorded.isEmpty():
+        return recorded
+    rows = {name: materialize(added) for name, added in cycle_rows(spark, tables_dir, cycle).items()}
+    old = stored_positions(spark, tables_dir)
+    key = ["account_id", "symbol"]
+    touched = rows["paper_trades"].select(*key).distinct()
+    held = _with_ids(cycle.new_positions.join(touched, key, "left_semi"), old)
+    changes = materialize(touched.join(held, key, "left").withColumn("changed_at", cycle.as_of).select(
+        *old.columns, "changed_at"))
+
+    fills = absent_rows(rows["paper_trades"], read_table(spark, out_dir, "paper_trades"), [*key, "side", "executed_at"],
+                        "executed_at")
+    points = absent_rows(rows["paper_equity"], read_table(spark, out_dir, "paper_equity"), ["account_id", "recorded_at"],
+                         "recorded_at")
+    for name, added in (("paper_trades", fills), ("paper_equity", points), ("paper_position_changes", changes),
+                        ("paper_portfolio", rows["paper_portfolio"])):
+        added.write.mode("append").parquet(f"{out_dir}/{name}.parquet")
+    return rows["paper_portfolio"]
+
+
 def paper_trading_cycle(spark: SparkSession, tables_dir: str, as_of: str | None = None,
                         out_dir: str | None = None) -> DataFrame:
     """Run one full cycle and write the new ledger versions; returns the appended fills."""
-    from tickframe.session import fresh_dir
     out_dir = out_dir or fresh_dir(spark, "ledger")
     cycle = Cycle(spark, tables_dir, as_of)
     first = _next_seq(read_table(spark, tables_dir, "paper_trades"))
@@ -470,13 +510,11 @@ def paper_trading_cycle(spark: SparkSession, tables_dir: str, as_of: str | None
 
 def ledger_append(spark: SparkSession, tables_dir: str, as_of: str | None = None,
                   out_dir: str | None = None) -> DataFrame:
-    """Append one cycle to the ledger; returns the stored account states it appended."""
-    from tickframe.session import fresh_dir
-    out_dir = out_dir or fresh_dir(spark, "ledger")
-    cycle = Cycle(spark, tables_dir, as_of)
-    first = _next_seq(cycle.portfolio)
-    append_cycle(spark, tables_dir, cycle, out_dir)
-    return read_table(spark, out_dir, "paper_portfolio").where(F.col("seq") >= first)
+    """Record one cycle's rows, and nothing else, under ``out_dir``; returns the account states among them.
+
+    Pass the ledger's own folder as ``out_dir`` to let it grow in place.
+    """
+    return record_cycle(spark, tables_dir, Cycle(spark, tables_dir, as_of), out_dir or fresh_dir(spark, "ledger"))
 
 
 def ledger_reset(spark: SparkSession, tables_dir: str, accounts: Sequence[int] | None = None,
@@ -486,7 +524,6 @@ def ledger_reset(spark: SparkSession, tables_dir: str, accounts: Sequence[int] |
     ``accounts`` defaults to every account with a state row; ``as_of`` to
     the newest stored state time.
     """
-    from tickframe.session import fresh_dir
     portfolio = read_table(spark, tables_dir, "paper_portfolio")
     if accounts is None:
         chosen = portfolio.select("account_id").distinct()
@@ -503,7 +540,7 @@ def ledger_reset(spark: SparkSession, tables_dir: str, accounts: Sequence[int] |
                           stamp.alias("updated_at"))
     out_dir = out_dir or fresh_dir(spark, "ledger")
     for name in ("paper_positions", "paper_trades", "paper_equity"):
-        table = read_table(spark, tables_dir, name)
+        table = stored_positions(spark, tables_dir) if name == "paper_positions" else read_table(spark, tables_dir, name)
         table.join(chosen, "account_id", "left_anti").select(*table.columns).write.parquet(f"{out_dir}/{name}.parquet")
     kept = portfolio.join(chosen, "account_id", "left_anti")
     fresh = _numbered(seeds, _next_seq(portfolio), ["account_id"])

@@ -26,6 +26,9 @@ TABLE_SCHEMAS: dict[str, str] = {
     "paper_positions": (
         "position_id BIGINT, account_id BIGINT, symbol STRING, quantity DOUBLE, entry_price DOUBLE, "
         "entry_cost DOUBLE, opened_at TIMESTAMP"),
+    "paper_position_changes": (
+        "position_id BIGINT, account_id BIGINT, symbol STRING, quantity DOUBLE, entry_price DOUBLE, "
+        "entry_cost DOUBLE, opened_at TIMESTAMP, changed_at TIMESTAMP"),
     "paper_trades": (
         "seq BIGINT, account_id BIGINT, symbol STRING, side STRING, quantity DOUBLE, price DOUBLE, "
         "cost DOUBLE, fee DOUBLE, pnl DOUBLE, pnl_pct DOUBLE, signal STRING, confidence DOUBLE, "

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.plans.ledger import FEE_RATE, STOP_LOSS, TAKE_PROFIT
+from tickframe.plans.ledger import FEE_RATE, POSITION_COLUMNS, STOP_LOSS, TAKE_PROFIT, stored_positions
 from tickframe.session import fresh_dir
-from tickframe.sources.tables import read_table
 from tickframe.streaming.ticks import publish, read_or_none, run_until_caught_up, table_stream
 
 BLOCK_SEQS = 4096       # ticks are searched in blocks of so many consecutive seq numbers
@@ -104,8 +103,7 @@ def start_risk_exits(ticks: DataFrame, positions: DataFrame, out_dir: str) -> st
 
 def stream_risk_exits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every open paper position that a streamed price closes by stop-loss or take-profit."""
-    positions = read_table(spark, tables_dir, "paper_positions",
-                           [*POSITION_KEY, "quantity", "entry_price", "entry_cost", "opened_at"])
+    positions = stored_positions(spark, tables_dir).select(*POSITION_COLUMNS)
     table = start_risk_exits(table_stream(spark, tables_dir, "market_ticks"), positions,
                              out_dir or fresh_dir(spark, "risk-exits"))
     rows = read_or_none(spark, table)
