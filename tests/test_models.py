@@ -174,3 +174,18 @@ def test_test_rows_do_not_shape_the_pooled_model(spark, odd):
     changed = split.withColumn("target", F.when(F.col("split") == "test", 1 - F.col("target")).otherwise(F.col("target")))
     one, other = ({(r.symbol, r.seq): r.prob_up for r in models.pooled_scores(rows, few).collect()} for rows in (split, changed))
     assert one == pytest.approx(other, abs=1e-9) and len(set(one.values())) > 5
+
+
+def test_trees_sum_rows_across_blocks(monkeypatch):
+    """Summing the rows in small blocks gives the very same trees."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(500, 4))
+    label, held = (x[:, 1] > 0.3).astype(float), np.arange(500) >= 420
+
+    def grown():
+        rounds = boosting.boosted(x, label, np.ones(500), held, boosting.Boosting())
+        return [(tree, loss) for _, (tree, _, loss) in zip(range(5), rounds)]
+
+    whole = grown()
+    monkeypatch.setattr(boosting, "CACHED_ROWS", 37)
+    assert grown() == whole
