@@ -176,6 +176,24 @@ def test_test_rows_do_not_shape_the_pooled_model(spark, odd):
     assert one == pytest.approx(other, abs=1e-9) and len(set(one.values())) > 5
 
 
+def test_long_series_are_scored_in_parts(spark, monkeypatch):
+    """A long series is shared by several tasks, which give the scores of the column expression."""
+    monkeypatch.setattr(boosting, "SCORED_ROWS", 50)
+    rows = labelled_groups(spark).withColumn("at", F.timestamp_seconds("seq"))
+    fitted = boosting.fit_groups(rows.where("g != 'B'"), "g", boosting.Boosting(patience=5)).withColumns(
+        {"mean": F.array(*[F.lit(v) for v in (0.1, 0.0, -0.2)]), "scale": F.array(*[F.lit(v) for v in (1.5, 1.0, 0.5)])})
+    fitted = fitted.localCheckpoint()
+    scored = boosting.score_groups(rows.select("g", "seq", "at", "x"), fitted, "g")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    parts = scored.where("g = 'A'").select(F.spark_partition_id()).distinct().count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    scaled = F.zip_with("x", F.zip_with("mean", "scale", lambda m, s: F.struct(m.alias("m"), s.alias("s"))),
+                        lambda v, of: (v - of["m"]) / of["s"])
+    want = rows.join(fitted, "g").select("g", "seq", "at", boosting.probability(F.col("trees"), scaled).alias("prob_up"))
+    assert parts > 1
+    assert sorted(scored.select(*want.columns).collect()) == sorted(want.collect())
+
+
 def test_trees_sum_rows_across_blocks(monkeypatch):
     """Summing the rows in small blocks gives the very same trees."""
     rng = np.random.default_rng(5)
