@@ -21,7 +21,7 @@ def stored(spark, sf001):
     return root, report
 
 
-def test_reloaded_models_reproduce_scores(spark, stored):
+def test_reloaded_fittedreproduce_scores(spark, stored):
     _, report = stored
     rows = report.collect()
     assert rows and all(r.reload_matches for r in rows)
@@ -156,7 +156,7 @@ def test_cross_validation_and_pooled_model(spark, sf001):
     assert 0.5 < pooled["ALL"].test_auc <= 1
 
 
-def test_chosen_symbols_leave_other_models_alone(spark, sf001, stored):
+def test_chosen_symbols_leave_other_fittedalone(spark, sf001, stored):
     root, _ = stored
     before = {r.symbol: r for r in models.stored_models(spark, root).collect()}
     rows = {r.symbol: r for r in models.train_chosen_symbols(
@@ -207,3 +207,11 @@ def test_trees_sum_rows_across_blocks(monkeypatch):
     whole = grown()
     monkeypatch.setattr(boosting, "CACHED_ROWS", 37)
     assert grown() == whole
+
+
+def test_fresh_signals_compute_the_features_once(spark, odd, monkeypatch):
+    calls = []
+    monkeypatch.setattr(models, "feature_matrix", lambda *a, **k: calls.append(a) or feature_matrix(*a, **k))
+    monkeypatch.setattr(models, "features_for", lambda *a, **k: calls.append(a) or feature_matrix(spark, odd))
+    assert models.latest_signals(spark, odd).count() > 0
+    assert len(calls) == 1
