@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickframe.operators import boosting
-from tickframe.plans import models
-from tickframe.plans.evaluation import split_rows
+from tickframe.operators.series import index_series
+from tickframe.plans import evaluation, models
+from tickframe.plans.evaluation import split_features, split_rows
 from tickframe.plans.features import feature_matrix
 from tickframe.schemas import FEATURE_COLUMNS
 
@@ -215,3 +216,32 @@ def test_fresh_signals_compute_the_features_once(spark, odd, monkeypatch):
     monkeypatch.setattr(models, "features_for", lambda *a, **k: calls.append(a) or feature_matrix(spark, odd))
     assert models.latest_signals(spark, odd).count() > 0
     assert len(calls) == 1
+
+
+def test_features_are_split_as_their_numbered_rows(spark):
+    """Also with unknown labels, rows without a symbol or time, and symbols of very few rows."""
+    rows = [(s, k, k % 7 != 3, float(k)) for s, n in (("A", 45), ("B", 8), ("C", 2), ("D", 1), (None, 5)) for k in range(n)]
+    rows += [("A", None, True, 0.0), ("A", 50, None, 0.0)]
+    features = spark.createDataFrame(rows, "symbol STRING, at LONG, label_known BOOLEAN, ma_7 DOUBLE").select(
+        "symbol", F.timestamp_seconds("at").alias("fetched_at"), "label_known", "ma_7")
+    train_rows = F.floor(0.8 * F.col("n"))
+    want = split_rows(features).withColumn("held", F.col("i") >= train_rows - F.floor(train_rows / 6))
+    got = split_features(features)
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+    assert got.where("split = 'train' and held").count() == 31 // 6       # only A has six training rows
+
+
+def test_training_moves_features_only_to_their_fit(spark, odd, monkeypatch):
+    """Neither numbering the rows nor scaling them shuffles the features."""
+    numbered, plans = [], []
+
+    def fit(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return boosting.fit_groups(rows, *args)
+
+    monkeypatch.setattr(evaluation, "index_series",
+                        lambda rows, *a, **k: numbered.append(rows.columns) or index_series(rows, *a, **k))
+    monkeypatch.setattr(models, "fit_groups", fit)
+    models.train(spark, odd, params=models.Boosting(max_trees=2))
+    assert numbered and not any(set(columns) & set(FEATURE_COLUMNS) for columns in numbered)
+    assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
