@@ -5,6 +5,8 @@ import pytest
 from conftest import check_against_sql
 from tickframe.operators.metrics import auc_by_group
 from tickframe.plans import evaluation as ev
+from tickframe.plans.features import feature_matrix
+from tickframe.schemas import FEATURE_COLUMNS
 
 CASES = [
     (ev.chronological_split, ev.CHRONOLOGICAL_SPLIT_SQL, ["symbol", "fetched_at"]),
@@ -47,3 +49,18 @@ def test_signal_rule_decides_before_rounding(spark):
     out = df.select(*ev.signal_columns(F.col("p"), F.lit(1.0))).collect()
     assert [r.signal for r in out] == ["BUY", "HOLD", "HOLD", "SELL"]
     assert out[1].prob_up == 0.6
+
+
+def test_scaling_statistics_do_not_number_the_features(spark, odd, monkeypatch):
+    """Only times are numbered to find the training rows, and the statistics are those of the numbered rows."""
+    want = ev.scaling(ev.train_rows(feature_matrix(spark, odd))).toPandas()
+    number, numbered = ev.index_series, []
+    monkeypatch.setattr(ev, "index_series",
+                        lambda rows, *a, **k: numbered.append(rows.columns) or number(rows, *a, **k))
+    got = ev.standardize(spark, odd).toPandas().sort_values("ordinal")
+    assert numbered and not any(set(columns) & set(FEATURE_COLUMNS) for columns in numbered)
+    assert len(want) and len(got) == len(want) * len(FEATURE_COLUMNS)
+    for r in want.itertuples():
+        rows = got[got["symbol"] == r.symbol]
+        assert rows["mean"].tolist() == pytest.approx(list(r.mean), rel=1e-9)
+        assert rows["scale"].tolist() == pytest.approx(list(r.scale), rel=1e-9)
