@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import check_against_sql
 from tickframe.operators.metrics import auc_by_group
@@ -64,3 +65,18 @@ def test_scaling_statistics_do_not_number_the_features(spark, odd, monkeypatch):
         rows = got[got["symbol"] == r.symbol]
         assert rows["mean"].tolist() == pytest.approx(list(r.mean), rel=1e-9)
         assert rows["scale"].tolist() == pytest.approx(list(r.scale), rel=1e-9)
+
+
+def test_slices_number_only_rows_from_their_first_hour_on(spark, monkeypatch):
+    series = {"A": (250, 100), "B": (100, 1), "C": (99, 1), None: (120, 60)}      # rows, seconds between them
+    made = [(s, k * step, 1000 * j + k, float(k)) for j, (s, (n, step)) in enumerate(series.items()) for k in range(n)]
+    features = spark.createDataFrame(made, "symbol STRING, at LONG, seq LONG, current_price DOUBLE").withColumn(
+        "fetched_at", F.timestamp_seconds("at"))
+    scores = spark.createDataFrame([(200, 0.7), (1060, None), (5, 0.1)], "tick_seq LONG, prob_up DOUBLE")
+    number, numbered = ev.index_series, []
+    monkeypatch.setattr(ev, "index_series", lambda rows, *a, **k: numbered.append(rows.count()) or number(rows, *a, **k))
+    got = ev.slice_rows(features, scores).select("symbol", "seq", "i", "n", "prob_up").collect()
+    want = [("A", k, k, 250, 0.7 if k == 200 else None) for k in range(150, 249)]
+    want += [("B", 1000 + k, k, 100, None) for k in range(60, 99)]
+    assert sorted(map(tuple, got), key=lambda r: r[1]) == want
+    assert numbered == [250 - 144 + 100]        # row 150 of A lies in the hour that begins with row 144
